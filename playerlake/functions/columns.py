@@ -122,3 +122,11 @@ def canonical_name(c: str | Column, network: bool = False) -> Column:
     if network:
         u = F.regexp_replace(u, r" - (IOS|ANDROID)$", "")
     return F.regexp_replace(u, r"[^A-Z0-9]", "")
+
+
+def round_half_away(x: Column, digits: int = 2) -> Column:
+    """Round a double half away from zero at ``digits`` decimals, computed on
+    the scaled binary value (so 4.395 stored as 4.39499.. rounds to 4.39)."""
+    scale = float(10 ** digits)
+    v = x * F.lit(scale)
+    return F.signum(v) * F.floor(F.abs(v) + F.lit(0.5)) / F.lit(scale)

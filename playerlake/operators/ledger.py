@@ -22,6 +22,7 @@ from playerlake.functions.columns import (
     is_withdrawal,
     money,
     money_sum,
+    round_half_away,
 )
 
 # Games whose web entries are played on a desktop browser even when the
@@ -101,8 +102,8 @@ def user_day(ledger_platform: DataFrame, platforms: Sequence[str] = PLATFORMS) -
     out = g
     for p in platforms:
         cp = F.col(f"cef_{p}").cast("double")
-        out = out.withColumn(f"nar_{p}", F.when(cef_all != 0, F.round(cp - win * cp / cef_all, 2)))
-    out = out.withColumn("nar_all", F.round(cef_all - win, 2))
+        out = out.withColumn(f"nar_{p}", F.when(cef_all != 0, round_half_away(cp - win * cp / cef_all, 2)))
+    out = out.withColumn("nar_all", round_half_away(cef_all - win, 2))
     cols = (["user_id", "event_day"] + [f"cef_{p}" for p in platforms]
             + ["cef_all", "cgp", "fgp", "pef", "winnings", "deposits", "withdrawals"]
             + [f"nar_{p}" for p in platforms] + ["nar_all"])
@@ -275,7 +276,3 @@ def attribute_entries(ledger: DataFrame, events: DataFrame,
         F.coalesce("_asof", "_fallback").alias("idfv"),
         F.when(F.col("_asof").isNotNull(), "asof").when(F.col("_fallback").isNotNull(), "fallback").alias("attributed_by"))
     return out.filter(F.col("idfv").isNotNull())
-
-
-def fee_expr() -> Column:
-    return entry_fee()
