@@ -118,7 +118,7 @@ def user_day_game(ledger_platform: DataFrame) -> DataFrame:
     g = rows.groupBy("user_id", F.to_date("trans_date").alias("event_day"), "game").agg(
         money_sum(cef_row).alias("cef"),
         F.count(F.when(is_cash_entry(), 1)).alias("cgp"),
-        money(F.coalesce(F.sum(F.when(tt == "WINNINGS", F.col("amount"))), F.lit(0))).alias("winnings"),
+        money_sum(F.when(tt == "WINNINGS", F.col("amount")).otherwise(0)).alias("winnings"),
     )
     return g.withColumn("nar", money(F.col("cef") - F.col("winnings")))
 

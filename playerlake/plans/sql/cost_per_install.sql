@@ -34,9 +34,9 @@ e AS (SELECT * FROM client_events WHERE NOT (idfv IS NULL OR idfv IN ('', 'undef
 pairs AS (SELECT idfv, user_id AS id, 'user_id' AS id_type, event_time FROM e WHERE NOT (user_id IS NULL OR user_id IN ('', 'undefined', '00000000-0000-0000-0000-000000000000')) UNION ALL SELECT idfv, idfa AS id, 'idfa' AS id_type, event_time FROM e WHERE NOT (idfa IS NULL OR idfa IN ('', 'undefined', '00000000-0000-0000-0000-000000000000')) UNION ALL SELECT idfv, android_id AS id, 'android_id' AS id_type, event_time FROM e WHERE NOT (android_id IS NULL OR android_id IN ('', 'undefined', '00000000-0000-0000-0000-000000000000')) UNION ALL SELECT idfv, install_id AS id, 'install_id' AS id_type, event_time FROM e WHERE NOT (install_id IS NULL OR install_id IN ('', 'undefined', '00000000-0000-0000-0000-000000000000')) UNION ALL SELECT idfv, synthetic_id AS id, 'synthetic_id' AS id_type, event_time FROM e WHERE NOT (synthetic_id IS NULL OR synthetic_id IN ('', 'undefined', '00000000-0000-0000-0000-000000000000'))),
 idmap AS (SELECT idfv, id, id_type, min(event_time) AS first_seen FROM pairs GROUP BY 1,2,3),
 res AS (SELECT f.feed_row_id,
-  (SELECT arg_min(m.idfv, (m.first_seen, m.idfv)) FROM idmap m WHERE lower(f.platform) = 'ios' AND m.id_type = 'idfa' AND m.id = f.idfa) adv,
+  (SELECT arg_min_null(m.idfv, (m.first_seen, m.idfv)) FROM idmap m WHERE lower(f.platform) = 'ios' AND m.id_type = 'idfa' AND m.id = f.idfa) adv,
   CASE WHEN lower(f.platform) = 'ios' THEN (SELECT min(m.idfv) FROM idmap m WHERE m.idfv = f.idfv)
-       WHEN lower(f.platform) = 'android' THEN (SELECT arg_min(m.idfv, (m.first_seen, m.idfv)) FROM idmap m WHERE m.id_type = 'android_id' AND m.id = f.android_id) END ven
+       WHEN lower(f.platform) = 'android' THEN (SELECT arg_min_null(m.idfv, (m.first_seen, m.idfv)) FROM idmap m WHERE m.id_type = 'android_id' AND m.id = f.android_id) END ven
   FROM flat f),
 resolved AS (SELECT feed_row_id, coalesce(adv, ven) synthetic_id, CASE WHEN adv IS NOT NULL THEN 'advertising' WHEN ven IS NOT NULL THEN 'vendor' END matched_by FROM res),
 inst AS (SELECT min(feed_row_id) feed_row_id, app_name, platform, install_date, click_date, network_name, campaign_id, site_id, creative_id, matched_on,

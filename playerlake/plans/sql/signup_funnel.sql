@@ -1,6 +1,6 @@
 -- Daily guests, registrations by first-login platform, first games and FTDs.
 WITH days AS (SELECT CAST(d AS DATE) AS event_day FROM range(DATE '2026-01-01', DATE '2026-07-01', INTERVAL 1 DAY) t(d)),
-fl AS (SELECT user_id, arg_min(platform_id, (activity_date, -platform_id)) AS fp FROM logins GROUP BY 1),
+fl AS (SELECT user_id, arg_min_null(platform_id, (activity_date, -platform_id)) AS fp FROM logins GROUP BY 1),
 p AS (SELECT p.*, fl.fp FROM players p LEFT JOIN fl USING (user_id)),
 c AS (SELECT CAST(createdate AS DATE) AS d, count(CASE WHEN guest_play_account='t' THEN 1 END) guests,
   count(CASE WHEN guest_play_account='f' THEN 1 END) registrations,

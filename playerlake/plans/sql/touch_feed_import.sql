@@ -8,5 +8,5 @@ WITH t0 AS (SELECT file_name, inserted_on, nullif(kind, '') kind, nullif(app_nam
 t1 AS (SELECT *, CASE WHEN lower(platform) = 'ios' THEN idfa WHEN lower(platform) = 'android' THEN adid END id1,
   CASE WHEN lower(platform) = 'ios' THEN idfv WHEN lower(platform) = 'android' THEN android_id END id2 FROM t0),
 touches AS (SELECT kind, app_name, platform, network_name, campaign, site_id, creative, tracker_id, click_date, idfa, idfv, adid, android_id, id1, id2,
-  min(inserted_on) inserted_on, arg_min(file_name, (inserted_on, file_name)) file_name FROM t1 GROUP BY ALL)
+  min(inserted_on) inserted_on, arg_min_null(file_name, (inserted_on, file_name)) file_name FROM t1 GROUP BY ALL)
 SELECT * FROM touches
