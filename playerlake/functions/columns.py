@@ -14,7 +14,9 @@ ZERO_DEVICE_ID = "00000000-0000-0000-0000-000000000000"
 # Stand-in values clients send for an id they do not have.
 MISSING_ID_VALUES = ("", "undefined", ZERO_DEVICE_ID)
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -23,7 +25,7 @@ def col(c: str | Column) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, zone-independent."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, col(ts))
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), col(ts))
 
 
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -43,7 +43,9 @@ def check_completeness(df: DataFrame, ts: str, spark: SparkSession, start: str,
     obs = df.filter((F.to_date(ts) >= s) & (F.to_date(ts) <= e)).groupBy(F.to_date(ts).alias("event_day")) \
         .agg(F.countDistinct(F.hour(ts)).alias("observed"))
     out = day_spine(spark, start, end).join(obs, "event_day", "left")
-    expected = hours_in_local_day(F.col("event_day"), zone)
+    # A clock day has 23 hours in spring; the autumn day repeats an hour, but
+    # its wall-clock hour values still number 24.
+    expected = F.least(hours_in_local_day(F.col("event_day"), zone), F.lit(24))
     return out.select(F.lit(check_name).alias("check_name"),
                       F.date_format("event_day", "yyyy-MM-dd").alias("grp"),
                       F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerlake.functions.columns import EPOCH_NTZ, clean_device_id
+from playerlake.functions.columns import epoch_ntz, clean_device_id
 
 INSTALL_PAYLOAD_FIELDS = (
     "install_date_adjusted", "install_click_date_adjusted", "attribution_network_name",
@@ -36,7 +36,7 @@ def clean_text(c: Column) -> Column:
 def epoch_seconds_to_ntz(c: Column) -> Column:
     """Epoch seconds (number or text) read as a UTC wall-clock timestamp."""
     us = c.try_cast("double") * F.lit(1_000_000)
-    return F.timestamp_add("MICROSECOND", us.cast("bigint"), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", us.cast("bigint"), epoch_ntz())
 
 
 def key_values(c: Column) -> Column:
