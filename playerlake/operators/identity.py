@@ -55,38 +55,38 @@ def _best_device(candidates: DataFrame, key: str) -> DataFrame:
     ).select(key, F.col("_best.idfv").alias("_device"))
 
 
-def resolve_ids(installs: DataFrame, id_map: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
+def resolve_ids(installs: DataFrame, id_map: DataFrame, resolved: DataFrame | None = None,
+                keep_columns: bool = False) -> DataFrame:
     """Give each install the app's own device id (``synthetic_id``).
 
     Step 1 (advertising): an iOS install's idfa equals a map id of type idfa.
     Step 2 (vendor): an iOS install's idfv equals a map device; an Android
     install's android_id equals a map id of type android_id. The first step
-    that matches wins. ``resolved`` (feed_row_id, synthetic_id, matched_by)
-    rows are kept as they are and not looked up again.
+    that matches wins; several candidate devices go to the earliest first
+    seen, then the smallest idfv. Each lookup is reduced to one row per id
+    before it is joined, so the installs are read once and never multiplied.
+    ``resolved`` (feed_row_id, synthetic_id, matched_by) rows are kept as they
+    are and not looked up again.
     """
-    base = installs.select("feed_row_id", "platform", "idfa", "idfv", "android_id")
+    base = installs
     if resolved is not None:
         base = base.join(resolved.select("feed_row_id"), "feed_row_id", "left_anti")
     plat = F.lower(F.col("platform"))
     by_idfa = _best_device(id_map.filter(F.col("id_type") == "idfa")
-                           .select(F.col("id").alias("_k"), "idfv", "first_seen"), "_k")
+                           .select(F.col("id").alias("_k"), "idfv", "first_seen"), "_k") \
+        .select(F.col("_k").alias("_ka"), F.col("_device").alias("_adv"))
     by_android = _best_device(id_map.filter(F.col("id_type") == "android_id")
-                              .select(F.col("id").alias("_k"), "idfv", "first_seen"), "_k")
-    devices = id_map.select(F.col("idfv").alias("_k")).distinct().withColumn("_device", F.col("_k"))
-    step1 = base.filter(plat == "ios").select("feed_row_id", F.col("idfa").alias("_k")) \
-        .join(by_idfa, "_k").select("feed_row_id", F.col("_device").alias("_adv"))
-    v_ios = base.filter(plat == "ios").select("feed_row_id", F.col("idfv").alias("_k")) \
-        .join(devices, "_k").select("feed_row_id", "_device")
-    v_and = base.filter(plat == "android").select("feed_row_id", F.col("android_id").alias("_k")) \
-        .join(by_android, "_k").select("feed_row_id", "_device")
-    step2 = v_ios.unionByName(v_and).withColumnRenamed("_device", "_ven")
-    out = base.select("feed_row_id").join(step1, "feed_row_id", "left").join(step2, "feed_row_id", "left")
-    out = out.select(
-        "feed_row_id",
-        F.coalesce("_adv", "_ven").alias("synthetic_id"),
-        F.when(F.col("_adv").isNotNull(), "advertising")
-         .when(F.col("_ven").isNotNull(), "vendor").alias("matched_by"))
-    if resolved is not None:
+                              .select(F.col("id").alias("_k"), "idfv", "first_seen"), "_k") \
+        .select(F.col("_k").alias("_kd"), F.col("_device").alias("_ven_and"))
+    devices = id_map.select(F.col("idfv").alias("_kv")).distinct().withColumn("_ven_ios", F.col("_kv"))
+    out = (base.join(by_idfa, (plat == "ios") & (F.col("idfa") == F.col("_ka")), "left")
+           .join(devices, (plat == "ios") & (F.col("idfv") == F.col("_kv")), "left")
+           .join(by_android, (plat == "android") & (F.col("android_id") == F.col("_kd")), "left"))
+    ven = F.coalesce("_ven_ios", "_ven_and")
+    keep = [c for c in installs.columns if c not in ("synthetic_id", "matched_by")] if keep_columns else ["feed_row_id"]
+    out = out.select(*keep, F.coalesce("_adv", ven).alias("synthetic_id"),
+                     F.when(F.col("_adv").isNotNull(), "advertising").when(ven.isNotNull(), "vendor").alias("matched_by"))
+    if resolved is not None and not keep_columns:
         out = out.unionByName(resolved.select("feed_row_id", "synthetic_id", "matched_by"))
     return out
 

@@ -59,15 +59,15 @@ def rolling_active(activity: DataFrame, spark: SparkSession, start: str, end: st
 def retention_by_report_day(devices: DataFrame, days: DataFrame, spark: SparkSession,
                             start: str, end: str, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """On day d and for each N: devices installed on d - N and how many are active on d."""
-    offsets = spark.createDataFrame([(int(n),) for n in horizons], "days int")
+    offsets = F.explode(F.array(*[F.lit(int(n)) for n in horizons])).alias("days")
     cohort = devices.groupBy("install_day").agg(F.count("*").alias("cohort")) \
-        .crossJoin(F.broadcast(offsets)) \
+        .select("install_day", "cohort", offsets) \
         .select(F.date_add("install_day", F.col("days")).alias("event_day"), "days", "cohort")
     act = days.select("idfv", "event_day").distinct().join(devices.select("idfv", "install_day"), "idfv")
     act = act.withColumn("days", F.datediff("event_day", "install_day").cast("int")) \
         .filter(F.col("days").isin(*[int(n) for n in horizons]))
     ret = act.groupBy("event_day", "days").agg(F.count("*").alias("retained"))
-    spine = day_spine(spark, start, end).crossJoin(F.broadcast(offsets))
+    spine = day_spine(spark, start, end).select("event_day", F.explode(F.array(*[F.lit(int(n)) for n in horizons])).alias("days"))
     out = spine.join(cohort, ["event_day", "days"], "left").join(ret, ["event_day", "days"], "left")
     return out.select("event_day", "days",
                       F.coalesce("cohort", F.lit(0)).cast("bigint").alias("cohort"),
@@ -294,7 +294,7 @@ def explain_drops(fees_by_type: DataFrame, spark: SparkSession, start: str, end:
     of those weeks was a spike over 10% above the mean of the other three."""
     v = fees_by_type.select("gametype_id", "event_day", "value")
     types = v.select("gametype_id").distinct()
-    grid = types.crossJoin(day_spine(spark, start, end))
+    grid = types.select("gametype_id", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("event_day"))
     out = grid.join(v, ["gametype_id", "event_day"], "left").withColumn(
         "day_value", money(F.coalesce("value", F.lit(0)))).drop("value")
     for k in range(1, weeks + 1):

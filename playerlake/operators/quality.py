@@ -79,7 +79,7 @@ def check_coverage(facts: DataFrame, key: str, day_col: str, spark: SparkSession
                    end: str, check_name: str = "coverage") -> DataFrame:
     """Every expected key has rows on every day of the range."""
     keys = facts.select(key).distinct()
-    grid = keys.crossJoin(day_spine(spark, start, end, "_day"))
+    grid = keys.select(key, F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("_day"))
     obs = facts.groupBy(key, F.col(day_col).alias("_day")).agg(F.count("*").alias("observed"))
     out = grid.join(obs, [key, "_day"], "left")
     return out.select(F.lit(check_name).alias("check_name"),

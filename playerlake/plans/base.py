@@ -56,9 +56,8 @@ def flat_installs(t: Tables) -> DataFrame:
 
 def installs(t: Tables) -> DataFrame:
     """De-duplicated tracker installs with their resolved device id."""
-    flat = flat_installs(t)
-    resolved = ident.resolve_ids(flat, id_map(t))
-    return feeds.dedupe_repulls(flat).join(resolved, "feed_row_id", "left")
+    flat = feeds.dedupe_repulls(flat_installs(t))
+    return ident.resolve_ids(flat, id_map(t), keep_columns=True).drop("matched_by")
 
 
 def first_installs(t: Tables) -> DataFrame:

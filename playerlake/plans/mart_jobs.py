@@ -157,7 +157,8 @@ def install_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route loaded installs to the paid or unattributed table: paid claims
     ranked first per device, organic rows superseded by a paid claim removed."""
     t = Tables(spark, data_dir)
-    ins = base.installs(t)
+    # The installs feed four branches of this job; keep them once.
+    ins = base.installs(t).persist()
     ranks = acq.claim_rankings(ins).select("feed_row_id", "device_rank", "sid_rank")
     paid, _ = acq.route_installs(ins)
     kept_organic = acq.reconcile_unattributed(ins).select("feed_row_id")
