@@ -126,20 +126,21 @@ def user_day_game(ledger_platform: DataFrame) -> DataFrame:
 def deposit_milestones(ledger_platform: DataFrame) -> DataFrame:
     """First deposit (time, amount, platform) and second deposit per account.
 
-    Ranks only deposit rows per user; a user's deposits are few compared with
-    their ledger, and the ranking window is partitioned by user.
+    Both are ``min(struct)`` aggregates ordered by (time, transaction id): the
+    second is the least deposit after the first. Aggregates combine map-side,
+    so an account with a very large share of deposits never sorts in one task.
     """
     dep = ledger_platform.filter(is_deposit()).select(
         "user_id", "trans_date", "int_trans_id", "amount", "platform")
-    w = Window.partitionBy("user_id").orderBy("trans_date", "int_trans_id")
-    ranked = dep.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 2)
-    return ranked.groupBy("user_id").agg(
-        F.max(F.when(F.col("_rn") == 1, F.col("trans_date"))).alias("ftd_time"),
-        F.max(F.when(F.col("_rn") == 1, F.col("amount"))).alias("ftd_amount"),
-        F.max(F.when(F.col("_rn") == 1, F.col("platform"))).alias("ftd_platform"),
-        F.max(F.when(F.col("_rn") == 2, F.col("trans_date"))).alias("ftd2_time"),
-        F.max(F.when(F.col("_rn") == 2, F.col("amount"))).alias("ftd2_amount"),
-    )
+    key = F.struct("trans_date", "int_trans_id", "amount", "platform")
+    first = dep.groupBy("user_id").agg(F.min(key).alias("_f"))
+    later = dep.join(first, "user_id").filter(
+        F.struct("trans_date", "int_trans_id") > F.struct(F.col("_f.trans_date"), F.col("_f.int_trans_id")))
+    second = later.groupBy("user_id").agg(F.min(key).alias("_s"))
+    out = first.join(second, "user_id", "left")
+    return out.select("user_id", F.col("_f.trans_date").alias("ftd_time"), F.col("_f.amount").alias("ftd_amount"),
+                      F.col("_f.platform").alias("ftd_platform"), F.col("_s.trans_date").alias("ftd2_time"),
+                      F.col("_s.amount").alias("ftd2_amount"))
 
 
 # Loyalty tier thresholds on monthly points, highest first.
