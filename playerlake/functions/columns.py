@@ -132,3 +132,14 @@ def round_half_away(x: Column, digits: int = 2) -> Column:
     scale = float(10 ** digits)
     v = x * F.lit(scale)
     return F.signum(v) * F.floor(F.abs(v) + F.lit(0.5)) / F.lit(scale)
+
+
+def on_days(ts: str | Column, first_day, last_day=None) -> Column:
+    """``first_day <= date(ts) <= last_day`` written as a range on the raw
+    timestamp, so the predicate reaches the Parquet scan (row-group skipping).
+    Days may be strings or date columns; ``last_day`` defaults to ``first_day``."""
+    def as_date(d):
+        return F.lit(d).cast("date") if isinstance(d, str) else d
+    lo = as_date(first_day)
+    hi = as_date(last_day if last_day is not None else first_day)
+    return (col(ts) >= lo.cast("timestamp_ntz")) & (col(ts) < F.date_add(hi, 1).cast("timestamp_ntz"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerlake.functions.columns import is_deposit, money
+from playerlake.functions.columns import is_deposit, money, on_days
 
 
 def deposit_spikes(ledger: DataFrame, players: DataFrame, today: str, baseline_days=(3, 2),
@@ -45,11 +45,10 @@ def deposit_without_play(players: DataFrame, games: DataFrame, ledger: DataFrame
     played since; with that day's deposits."""
     d = F.lit(today).cast("date")
     ftd_day = F.date_sub(d, days_ago)
-    p = players.filter(F.to_date("real_money_date") == ftd_day).select("user_id", F.to_date("real_money_date").alias("ftd_date"))
-    played = games.filter((F.to_date("start_time") >= ftd_day) & (F.to_date("start_time") <= F.date_sub(d, 1))) \
-        .select("user_id")
+    p = players.filter(on_days("real_money_date", ftd_day)).select("user_id", F.to_date("real_money_date").alias("ftd_date"))
+    played = games.filter(on_days("start_time", ftd_day, F.date_sub(d, 1))).select("user_id")
     p = p.join(played, "user_id", "left_anti")
-    dep = ledger.filter(is_deposit() & (F.to_date("trans_date") == ftd_day)).groupBy("user_id").agg(
+    dep = ledger.filter(is_deposit() & on_days("trans_date", ftd_day)).groupBy("user_id").agg(
         F.sum("amount").alias("_dep"))
     return p.join(dep, "user_id", "left").select("user_id", "ftd_date",
                                                  money(F.coalesce("_dep", F.lit(0))).alias("deposits"))
@@ -58,8 +57,7 @@ def deposit_without_play(players: DataFrame, games: DataFrame, ledger: DataFrame
 def large_purses(tournaments: DataFrame, today: str, tournament_type: int = 3,
                  min_purse: float = 2100) -> DataFrame:
     """Paid tournaments of a watched type closing today with a large purse."""
-    d = F.lit(today).cast("date")
-    return tournaments.filter((F.to_date("reg_close") == d) & (F.col("type") == tournament_type)
+    return tournaments.filter(on_days("reg_close", today) & (F.col("type") == tournament_type)
                               & (F.col("fee") > 0) & (F.col("purse") >= min_purse)).select(
         "tournament_id", "ttemplate_id", "name", "reg_open", "reg_close", "fee", "purse", "type")
 
@@ -70,10 +68,11 @@ def large_progressive_prizes(ledger: DataFrame, tournaments: DataFrame, today: s
     """Progressive tournaments closed in the prior days whose prize
     (fees times prize percent) is large."""
     d = F.lit(today).cast("date")
-    closed = F.to_date("reg_close")
-    t = tournaments.filter((F.col("type") == progressive_type) & (closed >= F.date_sub(d, days))
-                           & (closed <= F.date_sub(d, 1)))
-    fees = ledger.filter(F.col("trans_type") == "SIGNUP").groupBy(F.col("product_id").alias("tournament_id")).agg(
+    t = tournaments.filter((F.col("type") == progressive_type) & on_days("reg_close", F.date_sub(d, days), F.date_sub(d, 1)))
+    # Only the few watched tournaments' entries are aggregated.
+    watched = t.select(F.col("tournament_id").alias("product_id"))
+    fees = ledger.filter(F.col("trans_type") == "SIGNUP").join(watched, "product_id", "left_semi") \
+        .groupBy(F.col("product_id").alias("tournament_id")).agg(
         F.sum(F.col("amount") + F.col("play_money_amount")).alias("_tef"))
     j = t.join(fees, "tournament_id")
     prize = -F.col("_tef").cast("double") * F.col("prize_percent") / 100.0

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerlake.functions.columns import on_days
 from playerlake.operators.kpis import day_spine
 
 GATE_COLUMNS = ["check_name", "grp", "observed", "expected", "passed"]
@@ -19,7 +20,7 @@ def check_arrival(sources: dict[str, tuple[DataFrame, str]], day: str, min_rows:
     d = F.lit(day).cast("date")
     parts = []
     for name, (df, ts) in sources.items():
-        parts.append(df.filter(F.to_date(ts) == d).agg(F.count("*").alias("observed"))
+        parts.append(df.filter(on_days(ts, day)).agg(F.count("*").alias("observed"))
                      .select(F.lit(check_name).alias("check_name"), F.lit(name).alias("grp"), "observed"))
     out = parts[0]
     for p in parts[1:]:
@@ -40,7 +41,7 @@ def check_completeness(df: DataFrame, ts: str, spark: SparkSession, start: str,
                        check_name: str = "hourly_completeness") -> DataFrame:
     """Distinct wall-clock hours with rows per day against the hours the day has."""
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    obs = df.filter((F.to_date(ts) >= s) & (F.to_date(ts) <= e)).groupBy(F.to_date(ts).alias("event_day")) \
+    obs = df.filter(on_days(ts, start, end)).groupBy(F.to_date(ts).alias("event_day")) \
         .agg(F.countDistinct(F.hour(ts)).alias("observed"))
     out = day_spine(spark, start, end).join(obs, "event_day", "left")
     # A clock day has 23 hours in spring; the autumn day repeats an hour, but
