@@ -232,16 +232,16 @@ def entry_net_revenue(ledger_platform: DataFrame, tournaments: DataFrame, as_of:
 
 def attribute_entries(ledger: DataFrame, events: DataFrame,
                       ledger_zone: str = LEDGER_ZONE, event_zone: str = EVENT_ZONE,
-                      bucket_days: int = 1) -> DataFrame:
+                      bucket_seconds: int = 3600) -> DataFrame:
     """As-of join: each cash entry takes the idfv of the account's latest app
     event at or before it; otherwise the device whose last event is latest.
 
-    Both sides are unioned and ordered inside (user, day bucket) windows; the
+    Both sides are unioned and ordered inside (user, hour bucket) windows; the
     last event of earlier buckets comes from a per-bucket summary ordered per
     user, so a heavy account never lands whole in one task. Ties at the same
     instant go to the smallest idfv.
     """
-    bucket = int(bucket_days) * 86_400 * 1_000_000
+    bucket = int(bucket_seconds) * 1_000_000
     e = cash_entries(ledger).select(
         "int_trans_id", "user_id", "trans_date", money(F.col("cef")).alias("cef"),
         F.convert_timezone(F.lit(ledger_zone), F.lit(event_zone), F.col("trans_date")).alias("_t"))
