@@ -396,3 +396,19 @@ def ltv_scoring_job(spark: SparkSession, data_dir: str, run_date: str = REPORT_D
         "subject_id", "days_observation", "days_horizon", F.col("predicted").alias("predicted_iap_revenue"),
         F.col("_m.model_version").alias("model_version"), F.col("_m.model_filepath").alias("model_filepath"),
         F.date_add(F.lit(run_date).cast("date"), 1).alias("predict_date"))
+
+
+def churn_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players and probability range per churn band of the daily churn run."""
+    from playerlake.plans import scoring_jobs
+    s = scoring_jobs.score_churn(spark, data_dir)
+    return s.groupBy("category").agg(F.count("*").alias("players"), F.min("p_churn").alias("p_min"),
+                                     F.max("p_churn").alias("p_max"), F.avg("p_churn").alias("p_mean"))
+
+
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per segment of the weekly segment run, with their share."""
+    a = assign_segments(spark, data_dir)
+    g = a.groupBy("segment_type", "segment").agg(F.count("*").alias("players"))
+    w = Window.partitionBy("segment_type")
+    return g.withColumn("share", F.col("players") / F.sum("players").over(w))
