@@ -18,19 +18,19 @@ from playerlake.sources.tables import Tables
 
 def app_sessions(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(sessions, tagged events) of the app, 15-minute gap, zero-length dropped."""
-    return ses.device_sessions(t.client_events)
+    return t.memo("app_sessions", lambda: ses.device_sessions(t.client_events))
 
 
 def app_device_days(t: Tables) -> DataFrame:
-    return ses.device_days(app_sessions(t)[0])
+    return t.memo("app_device_days", lambda: ses.device_days(app_sessions(t)[0]))
 
 
 def app_devices(t: Tables) -> DataFrame:
-    return ses.device_dimension(app_device_days(t))
+    return t.memo("app_devices", lambda: ses.device_dimension(app_device_days(t)))
 
 
 def money_events(t: Tables) -> DataFrame:
-    return acq.money_events(t.client_events)
+    return t.memo("money_events", lambda: acq.money_events(t.client_events))
 
 
 def deposit_events(t: Tables) -> DataFrame:
@@ -39,7 +39,7 @@ def deposit_events(t: Tables) -> DataFrame:
 
 
 def horizon(t: Tables) -> DataFrame:
-    return acq.horizon_metrics(app_devices(t), deposit_events(t))
+    return t.memo("horizon", lambda: acq.horizon_metrics(app_devices(t), deposit_events(t)))
 
 
 def retention(t: Tables, as_of: str) -> DataFrame:
@@ -47,34 +47,36 @@ def retention(t: Tables, as_of: str) -> DataFrame:
 
 
 def id_map(t: Tables) -> DataFrame:
-    return ident.identity_map(t.client_events)
+    return t.memo("id_map", lambda: ident.identity_map(t.client_events))
 
 
 def flat_installs(t: Tables) -> DataFrame:
-    return feeds.flatten_installs(t.install_feed)
+    return t.memo("flat_installs", lambda: feeds.flatten_installs(t.install_feed))
 
 
 def installs(t: Tables) -> DataFrame:
     """De-duplicated tracker installs with their resolved device id."""
-    flat = feeds.dedupe_repulls(flat_installs(t))
-    return ident.resolve_ids(flat, id_map(t), keep_columns=True).drop("matched_by")
+    def build():
+        flat = feeds.dedupe_repulls(flat_installs(t))
+        return ident.resolve_ids(flat, id_map(t), keep_columns=True).drop("matched_by")
+    return t.memo("installs", build)
 
 
 def first_installs(t: Tables) -> DataFrame:
-    return acq.first_installs(installs(t))
+    return t.memo("first_installs", lambda: acq.first_installs(installs(t)))
 
 
 def touches(t: Tables) -> DataFrame:
-    return feeds.clean_touches(t.touch_feed)
+    return t.memo("touches", lambda: feeds.clean_touches(t.touch_feed))
 
 
 def spend(t: Tables) -> DataFrame:
-    return feeds.clean_spend(t.spend_report)
+    return t.memo("spend", lambda: feeds.clean_spend(t.spend_report))
 
 
 def spend_rollup(t: Tables) -> DataFrame:
-    return acq.spend_rollup(spend(t))
+    return t.memo("spend_rollup", lambda: acq.spend_rollup(spend(t)))
 
 
 def ledger_platform(t: Tables) -> DataFrame:
-    return led.with_platform(t.ledger, t.client_apps, t.tournaments)
+    return t.memo("ledger_platform", lambda: led.with_platform(t.ledger, t.client_apps, t.tournaments))

@@ -86,8 +86,19 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.derived: dict[str, object] = {}
+
+    def memo(self, name: str, build):
+        """The derived input ``name`` built once per job, so every branch of a
+        job's plan that needs it shares one subplan (and its exchanges)."""
+        if name not in self.derived:
+            self.derived[name] = build()
+        return self.derived[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
+            tables = self.__dict__.setdefault("_tables", {})
+            if name not in tables:
+                tables[name] = read_table(self.spark, self.data_dir, name)
+            return tables[name]
         raise AttributeError(name)
