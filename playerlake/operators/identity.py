@@ -146,3 +146,30 @@ def ranked_within(df: DataFrame, partition: Sequence[str], order: Sequence,
     d = d.join(counts, cond, "inner").drop(*[f"_c{c}" for c in keys])
     return d.withColumn("_rank", (F.col("_rn_in") + F.col("_off")).cast("int")).drop(
         "_rn_in", "_off", *bnames)
+
+
+def normalise_model(c) -> "F.Column":
+    """Model names compared without case, spaces or punctuation."""
+    return F.regexp_replace(F.lower(F.trim(c)), r"[^a-z0-9]", "")
+
+
+def enrich_hardware(models: DataFrame, catalog: DataFrame, attributes: Sequence[str],
+                    max_trim: int = 2) -> DataFrame:
+    """Hardware attributes per device model from a catalog.
+
+    Both sides are normalised; the catalog keeps its earliest release per
+    normalised key. A model matches exactly, else with one and then two
+    trailing characters dropped from the app's model name; each attribute is
+    taken from the first step that matched. The catalog is reduced to one row
+    per key before each join.
+    """
+    cat = catalog.withColumn("_k", normalise_model(F.col("model"))).groupBy("_k").agg(
+        F.min(F.struct("release_date", *attributes)).alias("_c"))
+    m = models.select("device_model").distinct().withColumn("_n", normalise_model(F.col("device_model")))
+    out = m
+    for step in range(max_trim + 1):
+        key = F.expr(f"substring(_n, 1, length(_n) - {step})") if step else F.col("_n")
+        c = cat.select(F.col("_k").alias(f"_k{step}"), F.col("_c").alias(f"_c{step}"))
+        out = out.join(c, key == F.col(f"_k{step}"), "left").drop(f"_k{step}")
+    pick = lambda a: F.coalesce(*[F.col(f"_c{s}.{a}") for s in range(max_trim + 1)])
+    return out.select("device_model", pick("release_date").alias("release_date"), *[pick(a).alias(a) for a in attributes])

@@ -123,3 +123,35 @@ def pending_files(files: DataFrame, load_log: DataFrame, as_of: str, lookback_ho
     ok = load_log.filter(F.col("success_yn") == "Y").select(F.col("file_name").alias("file_path"))
     f = files.filter((F.col("modified_at") >= start) & (F.col("modified_at") < end))
     return f.join(ok, "file_path", "left_anti").select("file_path", "table_name", "file_size")
+
+
+def list_landed(spark, root: str) -> DataFrame:
+    """Files under a landing folder (``date/hour/table/file``) with size and
+    modification time, listed by the binary file source without reading content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+        F.col("path").alias("file_path"), F.col("length").alias("file_size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+    return files.withColumn("table_name", table_name())
+
+
+def load_delimited(spark, paths, table: str, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Load landed delimited files of one table with its declared layout.
+
+    Returns ``(rows, bad)``: typed rows tagged with their source file, and
+    the raw text of malformed lines with their file. ``on_error="abort"``
+    reads in fail-fast mode, so the first malformed line fails the load.
+    """
+    layout = LAYOUTS[table]
+    ddl = ", ".join(f"`{n}` {t}" for n, t, _ in layout)
+    reader = spark.read.option("sep", SEP).option("header", False).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    if on_error == "abort":
+        df = reader.option("mode", "FAILFAST").schema(ddl).csv(paths)
+        return df.withColumn("file_path", F.col("_metadata.file_path")), None
+    df = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt") \
+        .schema(ddl + ", _corrupt string").csv(paths).withColumn("file_path", F.col("_metadata.file_path"))
+    # Spark refuses a query that reads only the corrupt-record column, so the
+    # parsed fields travel with the raw line.
+    bad = df.filter(F.col("_corrupt").isNotNull()).select("file_path", F.col("_corrupt").alias("line"),
+                                                          *[n for n, _, _ in layout])
+    rows = df.filter(F.col("_corrupt").isNull()).drop("_corrupt")
+    return rows, bad

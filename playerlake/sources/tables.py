@@ -102,3 +102,11 @@ class Tables:
                 tables[name] = read_table(self.spark, self.data_dir, name)
             return tables[name]
         raise AttributeError(name)
+
+
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Bulk-append a frame to a Parquet table (JDBC or other formats use the same writer)."""
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
