@@ -262,7 +262,7 @@ def month_to_date(spark: SparkSession, data_dir: str, day: str = REPORT_DAY, bud
     return g.join(no_ad, "platform", "left").select(
         "platform", "variable", F.col("mtd_daily_mean").cast("double"), F.col("last_month_daily_mean").cast("double"),
         "budget_daily", F.when(F.col("budget_daily").isNull(), None)
-        .otherwise(F.col("mtd_daily_mean") / F.col("budget_daily") - 1).alias("vs_budget"),
+        .otherwise(F.try_divide(F.col("mtd_daily_mean"), F.col("budget_daily")) - 1).alias("vs_budget"),
         F.col("_has_ad").isNull().alias("no_ad_budget"))
 
 
@@ -312,7 +312,7 @@ def realised_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     day's site margin, with cohort month, signup origin and days since first deposit."""
     t = Tables(spark, data_dir)
     margin = led.game_margin(t.ledger, t.tournaments).groupBy("event_day").agg(
-        ((F.sum("fees") - F.sum("winnings")) / F.sum("fees")).cast("double").alias("_site_margin"))
+        F.try_divide(F.sum("fees") - F.sum("winnings"), F.sum("fees")).cast("double").alias("_site_margin"))
     fees = kpis.daily_fees(t.ledger, by=["user_id"])
     origin = ident.registration_origin(t.players, t.logins).select("user_id", "origin")
     p = t.players.select("user_id", F.to_date("createdate").alias("_reg"), F.to_date("real_money_date").alias("_ftd"))
