@@ -5,12 +5,10 @@ realised value and the scoring runs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playerlake.functions.columns import canonical_name, entry_fee, is_cash_entry, is_deposit, money
+from playerlake.functions.columns import canonical_name, entry_fee, is_cash_entry, money
 from playerlake.operators import acquisition as acq
 from playerlake.operators import identity as ident
 from playerlake.operators import kpis

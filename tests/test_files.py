@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from playerlake.operators import crm
 from playerlake.sources import landed
