@@ -279,3 +279,13 @@ def test_hourly_refresh_extends_stored_sessions_and_rerun_is_stable(spark):
     got = sorted((r.start_ts, r.end_ts) for r in second.collect())
     assert got == [(ts(0), ts(1400)), (ts(9000), ts(9000))]
     assert sorted((r.start_ts, r.end_ts) for r in again.collect()) == got
+
+
+def test_as_of_carries_across_hour_buckets_and_falls_back(spark):
+    # Entries at 12:00 and 09:00 Eastern are 09:00 and 06:00 Pacific; events are Pacific.
+    lg = ledger_rows(spark, [(1, 42, 2 * 3600, "SIGNUP", -5, None, None, None),
+                             (2, 42, -1 * 3600, "SIGNUP", -5, None, None, None)])
+    ev = events(spark, [("DEV_EARLY", -2 * 3600 + 60, "42"), ("DEV_LATE", 5 * 3600, "42"), ("DEV_LATE", 6 * 3600, "42")])
+    out = {r.int_trans_id: (r.idfv, r.attributed_by) for r in ledger.attribute_entries(lg, ev).collect()}
+    assert out[1] == ("DEV_EARLY", "asof")
+    assert out[2] == ("DEV_LATE", "fallback")
