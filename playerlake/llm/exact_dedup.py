@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from playerlake.llm.staging import staged
 from playerlake.session import scratch_dir
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without disk space reserved ahead in each of many small stores.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def ascii_lower(text: Column) -> Column:
@@ -57,7 +61,8 @@ def mark_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", normal
      .write.parquet(f"{folder}/contents"))
     contents = spark.read.parquet(f"{folder}/contents")
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for name, value in {**STATE_STORE, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(name, value)
     update_groups(f"{folder}/contents", contents.schema, folder, session)
     if contents.isEmpty():
         groups = contents.select("digest", F.struct("key", "file", "place").alias("stays"), F.lit(0).cast("long").alias("group_size"))
