@@ -19,10 +19,8 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer, decoders
 
 SPACES = b" \t\n\r\x0b\x0c"
-#: A space and a word of letters that are the same in every normal form.
-PLAIN_WORD = re.compile(" [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
-#: White space before a space, or a space at the end.
-SPACED = re.compile(rb"[ \t\n\r\x0b\x0c] | $")
+#: White space, if any, and a word of letters that are the same in every normal form.
+PLAIN_WORD = re.compile("([ \n]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)")
 #: Distinct words remembered per worker, and the longest one worth remembering.
 MEMO_WORDS, LONG_WORD = 800_000, 64
 #: Text bytes that are encoded together.
@@ -88,6 +86,8 @@ class FragmentCodec:
         self.model = self.tokenizer.model
         self.numbers = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.cuts = certain_cuts(self.tokenizer).ravel()
+        # What no word ends with that a certain cut parts from the next space.
+        self.joined = {b"", *(bytes([b]) for b in range(256) if not self.cuts[b << 8 | 32])}
         self.characters = {b: c for c, b in byte_values().items()}
         self.head, self.lower = self._plain_form()
         self.words: dict[bytes, bytes] = {}  # ids of a space and the word
@@ -110,31 +110,37 @@ class FragmentCodec:
     def _merge(self, fragment: bytes) -> bytes:
         """Ids of one fragment. Plain Latin words go straight to the model, all else through the library."""
         text = fragment.decode()
-        if self.head is not None and PLAIN_WORD.fullmatch(text):
-            word = text[1:].lower() if self.lower else text[1:]
+        plain = PLAIN_WORD.fullmatch(text) if self.head is not None else None
+        if plain and (plain[1] != "\n" or not self.head):
+            word = plain[2].lower() if self.lower else plain[2]
             if not word.isascii():
                 word = word.encode().decode("latin-1").translate(self.characters)
-            return b"".join([self.numbers[t.id] for t in self.model.tokenize(self.head + word)])
+            return b"".join([self.numbers[t.id] for t in self.model.tokenize(self.head + word if plain[1] else word)])
         return b"".join([self.numbers[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _learn(self, words: list[bytes]) -> None:
         """Add words: cut them where it is certain, merge what is new, put the ids together."""
-        known, others = self.words, self.others
-        ids: list[bytes] = []
+        known, merge = self.words, self._merge
         at = -1
+        ids = b""
         for fragment in self.fragments(b" " + b" ".join(words)):
             if fragment[0] == 32:
                 if at >= 0:
-                    known[words[at]] = b"".join(ids)
+                    known[words[at]] = ids
                 at += 1
-                found = known.get(fragment[1:])
-                ids = [self._merge(fragment) if found is None else found]
+                ids = known.get(fragment[1:]) or merge(fragment)
             else:
-                found = others.get(fragment)
-                if found is None:
-                    found = others[fragment] = self._merge(fragment)
-                ids.append(found)
-        known[words[at]] = b"".join(ids)
+                ids += self._other(fragment)
+        known[words[at]] = ids
+
+    def _other(self, fragment: bytes) -> bytes:
+        """Ids of a fragment that no space opens."""
+        found = self.others.get(fragment)
+        if found is None:
+            found = self._merge(fragment)
+            if len(fragment) <= LONG_WORD:
+                self.others[fragment] = found
+        return found
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Per UTF-8 text its token ids as little-endian unsigned 32-bit integers."""
@@ -142,17 +148,23 @@ class FragmentCodec:
             self.words.clear()
             self.others.clear()
         known = self.words
-        parts = [None if SPACED.search(t) else t.split(b" ") for t in texts]
-        new = {w for ws in parts if ws for w in ws[1:] if w not in known}
+        parts = [t.split(b" ") for t in texts]
+        new = set().union(*(ws[1:] for ws in parts)).difference(known)
+        # Runs of white space can be tokens: where a space follows white space or ends the text, no word stands alone.
+        loose = {w for w in new if w[-1:] in self.joined}
+        new = list(new - loose)
         if new:
-            self._learn(list(new))
+            self._learn(new)
+        known.update(dict.fromkeys(loose))
         result = []
         for text, words in zip(texts, parts):
-            if words is None:  # runs of white space can be tokens
-                result.append(b"".join([self._merge(f) for f in self.fragments(text)]))
-            else:
-                first = [self._merge(f) for f in self.fragments(words[0])] if words[0] else []
-                result.append(b"".join(first + [known[w] for w in words[1:]]))
+            try:
+                if words[0][-1:] in self.joined:
+                    raise TypeError
+                first = b"".join(map(self._other, self.fragments(words[0])))
+                result.append(first + b"".join([known[w] for w in words[1:]]))
+            except TypeError:  # a loose word has no ids
+                result.append(b"".join(map(self._other, self.fragments(text))) if text else b"")
         for w in [w for w in new if len(w) > LONG_WORD]:
             del known[w]
         return result
