@@ -161,15 +161,15 @@ def heads(order: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return order[np.flatnonzero(new)[np.cumsum(new) - 1]]
 
 
-def encoded_texts(table: pa.Table) -> list[bytes]:
-    return [t or b"" for t in table["_text"].cast(pa.large_binary()).to_pylist()]
+def encoded_texts(table: pa.Table, column: str = "_text") -> list[bytes]:
+    return [t or b"" for t in table[column].cast(pa.large_binary()).to_pylist()]
 
 
 class Places:
     """The candidate windows of one group of documents."""
 
-    def __init__(self, table: pa.Table, shared: np.ndarray, length: int):
-        texts, keys = encoded_texts(table), table["_key"].fill_null(-1 << 63).to_numpy()
+    def __init__(self, texts: list[bytes], ids: pa.ChunkedArray, shared: np.ndarray, length: int):
+        keys = ids.cast(pa.int64()).fill_null(-1 << 63).to_numpy()
         parts = []
         for a, b in pieces(texts):
             words = Words(texts[a:b])
@@ -214,7 +214,7 @@ def remove_repeats(df: DataFrame, length: int = 20, text: str = "text", key: str
     own = F.pmod(F.xxhash64(df[key], df[text]), F.lit(groups))
     kept = [c for c in df.columns if c not in ("n_words", "n_removed")]
     rows = df.select(df[key].cast("long").alias("_key"), df[text].alias("_text"), own.alias("group"))
-    whole = df.select(*kept, df[key].cast("long").alias("_key"), df[text].alias("_text"), own.alias("_group"))
+    whole = df.select(*kept, own.alias("_group"))
 
     def send_anchors(key: tuple, table: pa.Table) -> pa.Table:
         texts = encoded_texts(table)
@@ -229,20 +229,21 @@ def remove_repeats(df: DataFrame, length: int = 20, text: str = "text", key: str
     def send_windows(key: tuple, table: pa.Table, back: pa.Table) -> pa.Table:
         if not len(table):
             return by_bucket(0, groups, np.zeros(0, np.uint64), keys=np.zeros(0), starts=np.zeros(0))
-        found = Places(table, np.sort(flat(back, "hashes").view(np.uint64)), length)
+        found = Places(encoded_texts(table), table["_key"], np.sort(flat(back, "hashes").view(np.uint64)), length)
         return by_bucket(key[0].as_py(), groups, found.hashes[found.first], keys=found.keys[found.first], starts=found.starts[found.first])
 
     def later_windows(table: pa.Table) -> pa.Table:
         return answer(table, earliest(flat(table, "hashes"), flat(table, "keys"), flat(table, "starts"))[1])
 
     def cut(table: pa.Table, back: pa.Table) -> pa.Table:
+        texts = encoded_texts(table, text)
         of = {kind: np.sort(flat(back.filter(pa.compute.equal(back["windows"], kind)), "hashes").view(np.uint64)) for kind in (False, True)}
-        found = Places(table, of[False], length)
+        found = Places(texts, table[key], of[False], length)
         gone = found.later | contained(found.hashes, of[True])
         order = np.argsort(found.rows[gone], kind="stable")
         rows, starts = found.rows[gone][order], found.starts[gone][order]
         edges = np.searchsorted(rows, np.arange(len(table) + 1))
-        texts, n_words, n_removed = encoded_texts(table), [], []
+        n_words, n_removed = [], []
         for i, t in enumerate(texts):
             n_words.append(len(t.split()))
             at = starts[edges[i]:edges[i + 1]]
