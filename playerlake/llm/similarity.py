@@ -1,7 +1,7 @@
 """Groups of documents whose word n-gram sets are nearly equal, by an exact Jaccard join over prefix trees.
 
-Sets that differ in at most d members agree wholly in one of d + 1 ranges of hash values, so
-documents that share such a range are candidates. Candidates that hang together form a
+Sets that differ in at most d members agree wholly in some of any d + 1 ranges of hash values,
+so documents that share such a range are candidates. Candidates that hang together form a
 cluster. The sets of a cluster, in one global order, form a prefix tree; each set walks it,
 counts the overlap of a shared prefix once, and leaves branches that can't reach the threshold.
 """
@@ -38,28 +38,37 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
 
 
 @lru_cache(maxsize=4)
-def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """First set size of each band, and the ranges into which sets of a band are split.
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First set size of each band, most members in which linked sets of a band differ, and its ranges.
 
-    Sets that can reach the threshold lie in the same band or in neighbouring ones.
+    Sets that can reach the threshold lie in the same band or in neighbouring ones. Beyond one
+    range more than differences, there are about as many as will have no members.
     """
     starts = [1]
     while starts[-1] <= largest:
         starts.append(starts[-1] * 100 // percent + 1)
     top = np.array(starts[1:]) - 1
-    return np.array(starts), (top + top * 100 // percent) * (100 - percent) // (100 + percent) + 1
+    differences = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
+    empty = (differences + 1) * np.exp(-np.array(starts[:-1]) / (differences + 1))
+    return np.array(starts), differences, differences + 1 + np.where(differences > 0, np.ceil(1.5 * empty + 4 * np.sqrt(empty)), 0).astype(int)
 
 
 def signatures(members: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of the members in each range, for the set's own band and the one below."""
-    starts, ranges = size_bands(percent, 1 << max(16, len(members).bit_length()))
+    """A hash of the members in each range, for the set's own band and the one below.
+
+    Linked sets agree in all ranges but one for each differing member. If these are more than a
+    set has empty ones, they agree in one with members, and the empty ranges can be left out.
+    """
+    starts, differences, ranges = size_bands(percent, 1 << max(16, len(members).bit_length()))
     band = int(np.searchsorted(starts, len(members), "right")) - 1
     sums = sums_before(mixed(members))
     found = []
     for b in range(max(0, band - 1), band + 1):
         edges = (np.arange(1, ranges[b], dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges[b]) << np.uint64(32)
         at = np.concatenate([[0], np.searchsorted(members, edges), [len(members)]])
-        found.append(mixed((sums[at[1:]] - sums[at[:-1]]) + mixed(np.arange(ranges[b], dtype=np.uint64) + np.uint64((b + 1) << 32))))
+        signs = mixed((sums[at[1:]] - sums[at[:-1]]) + mixed(np.arange(ranges[b], dtype=np.uint64) + np.uint64((b + 1) << 32)))
+        filled = at[1:] > at[:-1]
+        found.append(signs[filled] if (~filled).sum() < ranges[b] - differences[b] else signs)
     return np.concatenate(found)
 
 
