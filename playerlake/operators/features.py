@@ -117,8 +117,8 @@ def money_rfm(cohort: DataFrame, ledger: DataFrame, days: int = 7) -> DataFrame:
     """Recency, frequency and amount of deposits and withdrawals, winnings,
     fees and net, from all history up to ``days`` after the anchor."""
     c = cohort.select("user_id", (F.col("anchor_time") + F.expr(f"INTERVAL {int(days)} DAYS")).alias("_end"))
-    j = c.join(ledger.select("user_id", "trans_date", "trans_type", "amount"), "user_id", "left")
-    j = j.filter(F.col("trans_date").isNull() | (F.col("trans_date") <= F.col("_end")))
+    moves = ledger.select(F.col("user_id").alias("_user"), "trans_date", "trans_type", "amount")
+    j = c.join(moves, (F.col("user_id") == F.col("_user")) & (F.col("trans_date") <= F.col("_end")), "left")
     dep, wd = is_deposit(), is_withdrawal()
     g = j.groupBy("user_id", "_end").agg(
         F.count(F.when(dep, 1)).alias("deposit_count"),

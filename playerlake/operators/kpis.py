@@ -317,10 +317,11 @@ def daily_scorecard(spark: SparkSession, funnel: DataFrame, mix: DataFrame, kpis
                     cohorts: DataFrame, as_of: str, days: int = 35) -> DataFrame:
     """One row per day of the trailing window from the signup funnel, player
     mix, site-wide cash KPIs and depositor cohorts (left joins on a spine, so
-    a missing part leaves nulls instead of dropping the day)."""
+    a missing part leaves nulls instead of dropping the day). The cohorts'
+    ``ftds`` equal those of the funnel and are left out."""
     end = F.lit(as_of).cast("date")
     spine = spark.range(1).select(F.explode(F.sequence(F.date_sub(end, days - 1), end)).alias("event_day"))
     k = kpis.filter(F.col("platform") == "all").drop("platform")
-    c = cohorts.withColumnRenamed("ftd_day", "event_day")
+    c = cohorts.drop("ftds").withColumnRenamed("ftd_day", "event_day")
     return (spine.join(funnel, "event_day", "left").join(mix, "event_day", "left")
             .join(k, "event_day", "left").join(c, "event_day", "left"))
