@@ -1,8 +1,9 @@
 """Groups of documents whose word n-gram sets are nearly equal, by an exact Jaccard join over prefix trees.
 
-Sets that differ in at most d members agree wholly in some of any d + 1 ranges of hash values,
-so documents that share such a range are candidates. Candidates that hang together form a
-cluster. The sets of a cluster, in one global order, form a prefix tree; each set walks it,
+Sets that differ in at most d members agree wholly in all but d of any ranges of hash values.
+A set that shares fewer of its ranges than that with others has no partner; the rest are
+candidates by the ranges that fewest sets share, so common passages tie no strangers
+together. Candidates that hang together form a cluster. The sets of a cluster, in one global order, form a prefix tree; each set walks it,
 counts the overlap of a shared prefix once, and leaves branches that can't reach the threshold.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from playerlake.llm.bpe import text_chunks
 from playerlake.llm.components import components
 from playerlake.llm.staging import GROUP_BYTES, group_count, staged
-from playerlake.llm.substrings import Words, by_bucket, flat, heads, mixed, sums_before
+from playerlake.llm.substrings import Words, by_bucket, flat, mixed, sums_before
 
 #: Members compared at the first level of a tree; each level below has twice as many.
 FIRST_LEVEL = 16
@@ -53,23 +54,62 @@ def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.n
     return np.array(starts), differences, differences + 1 + np.where(differences > 0, np.ceil(1.5 * empty + 4 * np.sqrt(empty)), 0).astype(int)
 
 
-def signatures(members: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of the members in each range, for the set's own band and the one below.
+def signatures(members: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """A hash of the members in each range, for the set's own band and the one below, and how many must agree.
 
     Linked sets agree in all ranges but one for each differing member. If these are more than a
-    set has empty ones, they agree in one with members, and the empty ranges can be left out.
+    set has empty ones, they agree in some with members, and the empty ranges can be left out.
+    The last bit of a hash, and of the number that must agree, tells the two bands apart.
     """
     starts, differences, ranges = size_bands(percent, 1 << max(16, len(members).bit_length()))
     band = int(np.searchsorted(starts, len(members), "right")) - 1
     sums = sums_before(mixed(members))
-    found = []
+    found, needs = [], []
     for b in range(max(0, band - 1), band + 1):
         edges = (np.arange(1, ranges[b], dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges[b]) << np.uint64(32)
         at = np.concatenate([[0], np.searchsorted(members, edges), [len(members)]])
         signs = mixed((sums[at[1:]] - sums[at[:-1]]) + mixed(np.arange(ranges[b], dtype=np.uint64) + np.uint64((b + 1) << 32)))
+        signs = signs & ~np.uint64(1) | np.uint64(b & 1)
         filled = at[1:] > at[:-1]
-        found.append(signs[filled] if (~filled).sum() < ranges[b] - differences[b] else signs)
-    return np.concatenate(found)
+        agree, empty = int(ranges[b] - differences[b]), int((~filled).sum())
+        found.append(signs[filled] if empty < agree else signs)
+        needs.append((agree - empty if empty < agree else agree) << 1 | b & 1)
+    return np.concatenate(found), needs
+
+
+def shared_signs(signs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For hashes that several sets have: each set, the first of these sets, and their number with the band's bit."""
+    order = np.lexsort((ids, signs))
+    signs, ids = signs[order], ids[order]
+    once = np.ones(len(ids), bool)
+    once[1:] = (signs[1:] != signs[:-1]) | (ids[1:] != ids[:-1])
+    signs, ids = signs[once], ids[once]
+    starts = np.flatnonzero(np.append(True, signs[1:] != signs[:-1])[:len(signs)])
+    sizes = np.diff(np.append(starts, len(signs)))
+    firsts, counts = np.repeat(ids[starts], sizes), np.repeat(sizes, sizes)
+    some = counts > 1
+    return ids[some], firsts[some], (np.minimum(counts[some], 1 << 29) << 1 | signs[some] & 1)
+
+
+def rarest_ties(ids: np.ndarray, firsts: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Pairs of a set and the first one with the same hash, by the rarest hashes that a link can't do without.
+
+    ``marks`` are those of ``shared_signs``; a negative one tells how many hashes of a set must agree.
+    If that is k, a partner shares k of them, so the k - 1 most common ones can be left out. Both sides
+    keep the rarest hash they share, and hashes as common as the last one kept stay too.
+    """
+    band, counts = np.abs(marks) & 1, np.maximum(marks, 0) >> 1
+    order = np.lexsort((counts, band, ids))
+    ids, firsts, marks, band, counts = ids[order], firsts[order], marks[order], band[order], counts[order]
+    if not len(ids):
+        return np.zeros((2, 0), np.int64)
+    starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (band[1:] != band[:-1])))
+    sizes = np.diff(np.append(starts, len(ids)))
+    needs = np.abs(marks[starts]) >> 1
+    enough = np.add.reduceat((counts > 0).astype(np.int64), starts) >= needs
+    most = np.where(enough, counts[np.where(enough, starts + sizes - needs, 0)], 0)
+    kept = (counts > 0) & (counts <= np.repeat(most, sizes)) & (ids != firsts)
+    return np.unique(np.stack([ids[kept], firsts[kept]]), axis=1)
 
 
 class PrefixTree:
@@ -165,11 +205,13 @@ def similar_documents(df: DataFrame, percent: int = 80, words: int = 5, text: st
         for part, texts in text_chunks(batches, "_text"):
             sets = shingle_sets(texts, words)
             ids = np.array([mixed(sums_before(mixed(s))[-1:] + np.uint64(len(s)))[0] for s in sets], np.uint64).view(np.int64)
-            signs = [signatures(s, percent).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
+            signs, needs = zip(*[signatures(s, percent) if len(s) else (s, []) for s in sets])
+            signs = [s.view(np.int64) for s in signs]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(ids), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(signs, pa.list_(pa.int64()))], names=["_key", "_content", "id", "n_shingles", "signs"])
+                                              pa.array(signs, pa.list_(pa.int64())), pa.array(needs, pa.list_(pa.int64()))],
+                                             names=["_key", "_content", "id", "n_shingles", "signs", "needs"])
 
-    schema = rows.drop("_text").schema.add("id", "long").add("n_shingles", "long").add("signs", T.ArrayType(T.LongType()))
+    schema = rows.drop("_text").schema.add("id", "long").add("n_shingles", "long").add("signs", T.ArrayType(T.LongType())).add("needs", T.ArrayType(T.LongType()))
     described = staged(rows.mapInArrow(describe, schema), "shingles")
     first = described.filter("n_shingles > 0").groupBy("id").agg(F.min(F.struct("_key", "_content")).alias("first"), F.min("_key").alias("least"))
 
@@ -181,15 +223,25 @@ def similar_documents(df: DataFrame, percent: int = 80, words: int = 5, text: st
             once = np.unique(np.stack([signs, ids]), axis=1)  # equal sets count once
             yield from by_bucket(0, buckets, once[0].view(np.uint64), ids=once[1]).to_batches()
 
+    def require(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            ids = np.repeat(table["id"].to_numpy(), pa.compute.list_value_length(table["needs"]).to_numpy())
+            yield from by_bucket(0, buckets, ids.view(np.uint64), firsts=ids, marks=-flat(table, "needs")).to_batches()
+
     def meet(table: pa.Table) -> pa.Table:
-        signs, ids = flat(table, "hashes"), flat(table, "ids")
-        order = np.lexsort((ids, signs))
-        pairs = np.stack([ids[order], ids[heads(order, signs)]])
-        pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+        ids, firsts, marks = shared_signs(flat(table, "hashes"), flat(table, "ids"))
+        return by_bucket(0, buckets, ids.view(np.uint64), firsts=firsts, marks=marks)
+
+    def choose(table: pa.Table) -> pa.Table:
+        pairs = rarest_ties(flat(table, "hashes"), flat(table, "firsts"), flat(table, "marks"))
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    sent = described.filter("n_shingles > 0").select("id", "signs").mapInArrow(send, "group long, bucket long, hashes array<long>, ids array<long>")
-    clusters = components(sent.groupBy("bucket").applyInArrow(meet, "a long, b long"))
+    filled = described.filter("n_shingles > 0")
+    sent = filled.select("id", "signs").mapInArrow(send, "group long, bucket long, hashes array<long>, ids array<long>")
+    marked = "group long, bucket long, hashes array<long>, firsts array<long>, marks array<long>"
+    shared = sent.groupBy("bucket").applyInArrow(meet, marked).unionByName(filled.select("id", "needs").mapInArrow(require, marked))
+    clusters = components(shared.groupBy("bucket").applyInArrow(choose, "a long, b long"))
     clusters = clusters.select(F.col("node").alias("id"), F.col("label").alias("cluster"))
 
     wanted = clusters.join(first, "id").select("id", "cluster", F.col("first._key").alias("_k"), F.col("first._content").alias("_c"))
