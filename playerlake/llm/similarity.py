@@ -43,7 +43,8 @@ def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.n
     """First set size of each band, most members in which linked sets of a band differ, and its ranges.
 
     Sets that can reach the threshold lie in the same band or in neighbouring ones. Beyond one
-    range more than differences, there are about as many as will have no members.
+    range more than differences, there are about as many as will have no members, and a quarter
+    more: linked sets agree in all of these too, which sets with a third in common don't.
     """
     starts = [1]
     while starts[-1] <= largest:
@@ -51,7 +52,7 @@ def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.n
     top = np.array(starts[1:]) - 1
     differences = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
     empty = (differences + 1) * np.exp(-np.array(starts[:-1]) / (differences + 1))
-    return np.array(starts), differences, differences + 1 + np.where(differences > 0, np.ceil(1.5 * empty + 4 * np.sqrt(empty)), 0).astype(int)
+    return np.array(starts), differences, differences + 1 + (differences + 1) // 4 + np.where(differences > 0, np.ceil(1.5 * empty + 4 * np.sqrt(empty)), 0).astype(int)
 
 
 def signatures(members: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:

@@ -245,9 +245,9 @@ def test_encoding_an_empty_table(empty, word_file):
 def test_a_common_passage_ties_no_strangers():
     """Sets that share a third of their members have no candidates; near copies among them still meet."""
     random = np.random.default_rng(5)
-    common = random.integers(1, 1 << 63, 100, np.uint64)
-    sets = [np.unique(np.concatenate([common, random.integers(1, 1 << 63, 200, np.uint64)])) for _ in range(60)]
-    sets.append(np.unique(np.append(sets[7][5:], random.integers(1, 1 << 63, 5, np.uint64))))
+    common = random.integers(1, (1 << 64) - 1, 100, np.uint64)
+    sets = [np.unique(np.concatenate([common, random.integers(1, (1 << 64) - 1, 200, np.uint64)])) for _ in range(60)]
+    sets.append(np.unique(np.append(sets[7][5:], random.integers(1, (1 << 64) - 1, 5, np.uint64))))
     signs, needs = zip(*[similarity.signatures(s, 80) for s in sets])
     ids = np.repeat(np.arange(61), [len(s) for s in signs])
     found, firsts, marks = similarity.shared_signs(np.concatenate(signs).view(np.int64), ids)
