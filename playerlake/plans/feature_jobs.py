@@ -11,7 +11,8 @@ from playerlake.plans import base
 from playerlake.sources.tables import Tables
 
 WINDOW_START = "2026-05-01"
-WINDOW_END = "2026-05-31"
+WINDOW_END = "2026-05-31"  # the first day of the churn labels
+LAST_FEATURE_DAY = "2026-05-30"
 LABEL_END = "2026-06-30"
 FTD_START, FTD_END = "2026-03-01", "2026-04-01"
 
@@ -150,7 +151,7 @@ def veteran_features(t: Tables, as_of: str = WINDOW_END) -> DataFrame:
         "entries": (fe.entry_features(cohort, t.game_plays, t.tournaments, t.ledger, WINDOW_START, WINDOW_END), None),
         "mix": (fe.game_mix(cohort, t.game_plays, WINDOW_START, WINDOW_END), None),
         "balance": (fe.balance_features(cohort, t.ledger, WINDOW_START, WINDOW_END), None),
-        "lapses": (fe.lapse_history(cohort, t.game_plays, "2026-01-01", WINDOW_END), None),
+        "lapses": (fe.lapse_history(cohort, t.game_plays, "2026-01-01", LAST_FEATURE_DAY), None),
         "sessions": (fe.session_features(cohort, w, _app_pairs(t), WINDOW_START, WINDOW_END), None),
         "profile": (fe.profile_features(t.players).select("user_id", "username_len", "username_digits",
                                                           "email_local_len", "email_dots", "banned_days"), None),
