@@ -64,10 +64,15 @@ def pack(df: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, windo
         return F.floor(windows * F.col("credit"))
 
     def window_of(position: Column) -> Column:
-        near = F.floor(position / F.col("credit"))
+        """The first window by whose end more than ``position`` tokens are earned; the quotient may be rounded."""
+        near = F.ceil((position + 1) / F.col("credit")) - 1
         return near + F.when(earned(near) > position, -1).when(earned(near + 1) <= position, 1).otherwise(0)
 
-    served = (queued.withColumn("window", F.explode(F.sequence(window_of(F.col("at")), window_of(F.col("at") + F.col("n") - 1))))
+    # A rare source is served a single token every few windows: its tokens are listed, not the windows between them.
+    rare, last = F.col("credit") < 0.5, F.col("at") + F.col("n") - 1
+    steps = F.sequence(F.when(rare, F.col("at")).otherwise(window_of(F.col("at"))), F.when(rare, last).otherwise(window_of(last)))
+    served = (queued.withColumn("_step", F.explode(steps))
+              .withColumn("window", F.when(rare, window_of(F.col("_step"))).otherwise(F.col("_step")))
               .withColumn("low", F.greatest("at", earned(F.col("window"))))
               .withColumn("high", F.least(F.col("at") + F.col("n"), earned(F.col("window") + 1)))
               .filter("high > low")

@@ -112,6 +112,17 @@ def test_packing_follows_given_shares(spark, word_file):
     assert abs(share - 0.5) < 0.02
 
 
+def test_packing_keeps_sources_of_few_tokens(spark, word_file, library):
+    """Sources that earn less than a token per window lose none, and wait for their turn."""
+    rows = [(0, None, "null"), (1, "a few words", "few"), (2, None, "few")] + [(i, "word " * 999, "many") for i in range(3, 403)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), word_file, end_id=2).toPandas()
+    assert pieces.length.sum() == sum(len(library(t)) + 1 for _, t, _ in rows) > 3 * 131072
+    for key, text, _ in rows[:3]:
+        own = pieces[pieces.doc_id == key].sort_values("start")
+        assert np.frombuffer(b"".join(own.ids), "<u4").tolist() == library(text) + [2]
+    assert pieces[pieces.doc_id == 0].sequence_id.min() >= 64
+
+
 def test_token_store_reads_back_by_key(spark, docs, rows, empty, library, word_file, tmp_path):
     path = str(tmp_path / "store")
     manifest = token_store.write_store(docs, path, word_file, end_id=2, shard_text_bytes=4000)
