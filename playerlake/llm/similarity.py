@@ -60,6 +60,7 @@ def signatures(members: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]
 
     Linked sets agree in all ranges but one for each differing member. If these are more than a
     set has empty ones, they agree in some with members, and the empty ranges can be left out.
+    A set with more empty ones sends them too, but its partner may not: one hash must agree then.
     The last bit of a hash, and of the number that must agree, tells the two bands apart.
     """
     starts, differences, ranges = size_bands(percent, 1 << max(16, len(members).bit_length()))
@@ -74,7 +75,7 @@ def signatures(members: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]
         filled = at[1:] > at[:-1]
         agree, empty = int(ranges[b] - differences[b]), int((~filled).sum())
         found.append(signs[filled] if empty < agree else signs)
-        needs.append((agree - empty if empty < agree else agree) << 1 | b & 1)
+        needs.append(max(agree - empty, 1) << 1 | b & 1)
     return np.concatenate(found), needs
 
 

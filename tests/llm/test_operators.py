@@ -267,3 +267,16 @@ def test_a_common_passage_ties_no_strangers():
                                    np.concatenate([-np.concatenate(needs), marks]))
     assert (60, 7) in set(zip(*pairs.tolist()))
     assert len(set(pairs[0].tolist()) - {7, 60}) < 6
+
+
+@pytest.mark.parametrize("short_first", [True, False])
+def test_short_sets_with_empty_ranges_still_meet(short_first):
+    """Nine members in one range and the same nine with a tenth in another range: 90 percent in common."""
+    short = np.arange(1, 10, dtype=np.uint64)
+    sets = [short, np.append(short, np.uint64(1 << 63))][::1 if short_first else -1]
+    signs, needs = zip(*[similarity.signatures(s, 90) for s in sets])
+    found, firsts, marks = similarity.shared_signs(np.concatenate(signs).view(np.int64), np.repeat([0, 1], [len(s) for s in signs]))
+    required = np.repeat([0, 1], [len(n) for n in needs])
+    pairs = similarity.rarest_ties(np.concatenate([required, found]), np.concatenate([required, firsts]),
+                                   np.concatenate([-np.concatenate(needs), marks]))
+    assert (1, 0) in set(zip(*pairs.tolist()))
