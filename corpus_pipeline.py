@@ -29,9 +29,16 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies; one without an id stays."""
-    others = similar_documents(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near copies, the first in the files if ids repeat.
+
+    Rows are told apart by their place in the files, so ids may repeat or be missing; those without one come last.
+    """
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.row_index").alias("place"))
+    located = docs.select("*", place.alias("_row"))
+    others = similar_documents(located, key="_row").filter("_row != component_id").select("_row.file", "_row.place")
+    return (located.withColumns({"_file": F.col("_row.file"), "_place": F.col("_row.place")})
+            .join(others.toDF("_file", "_place"), ["_file", "_place"], "left_anti").select(*docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,12 @@ def test_stages_keep_columns_and_drop_copies(spark, sf001, tmp_path):
     assert docs.select("doc_id").distinct().count() == docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_near_copies_go_by_row_not_by_id(spark, tmp_path):
+    """Made-up texts whose ids repeat or are missing."""
+    first, second, third = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")
+    rows = [(1, first), (2, first + " end"), (2, second), (3, third), (3, third + " end"), (None, third + " stop"), (None, "no id")]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.keep_unlike(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
