@@ -239,19 +239,10 @@ def stitch_sessions(stored: DataFrame, fresh: DataFrame, gap_seconds: int = 900)
     return s.withColumn("session", F.row_number().over(w2).cast("int")).select(*SESSION_COLUMNS)
 
 
-def refresh_sessions(stored: DataFrame | None, events: DataFrame, run_end: str, reread_hours: int = 27,
-                     gap_seconds: int = 900) -> DataFrame:
-    """One hourly refresh of the stored sessions (zero-length ones kept so a
-    later event can still extend them): re-read the events of the last
-    ``reread_hours`` before ``run_end``, sessionize them, and stitch them into
-    the stored sessions. A rerun with the same events leaves the table as it is.
-    Readers drop zero-length sessions (``duration_s > 0``).
-    """
-    end = F.lit(run_end).cast("timestamp_ntz")
-    recent = events.filter((F.col("event_time") >= end - F.expr(f"INTERVAL {int(reread_hours)} HOURS"))
-                           & (F.col("event_time") < end))
-    fresh, _ = device_sessions(recent, gap_seconds=gap_seconds, drop_zero=False)
-    fresh = fresh.select(*SESSION_COLUMNS)
-    if stored is None:
-        return stitch_sessions(fresh.limit(0), fresh, gap_seconds)
-    return stitch_sessions(stored, fresh, gap_seconds)
+def present_sessions(stored: DataFrame) -> DataFrame:
+    """Sessions as readers see them: single events dropped, described and numbered within the device day."""
+    s = stored.withColumn("duration_s", whole_seconds_between("start_ts", "end_ts").cast("bigint")).filter(F.col("duration_s") > 0)
+    s = s.withColumn("device_model", F.substring("device_model", 1, 80))
+    s = s.withColumn("platform", os_from_model("device_model")).withColumn("device_type", device_type_from_model("device_model"))
+    w = Window.partitionBy("idfv", "event_day").orderBy("start_ts")
+    return s.withColumn("session", F.row_number().over(w).cast("int")).select(*SESSION_COLUMNS)

@@ -16,17 +16,6 @@ FIRST_DAY = "2026-01-01"
 REPORT_DAY = "2026-06-30"
 
 
-def device_sessions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """App sessions per device: 15-minute gaps, zero-length dropped, numbered per day."""
-    s, _ = base.app_sessions(Tables(spark, data_dir))
-    return s.select(*ses.SESSION_COLUMNS)
-
-
-def device_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device and day: first and last activity, sessions, play seconds."""
-    return base.app_device_days(Tables(spark, data_dir))
-
-
 def device_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per app device with install day and time and last activity."""
     return base.app_devices(Tables(spark, data_dir))

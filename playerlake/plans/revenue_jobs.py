@@ -19,11 +19,6 @@ def classify_ledger_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.classify_ledger_platform(base.ledger_platform(Tables(spark, data_dir)))
 
 
-def user_day_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily per-account ledger split by platform."""
-    return led.user_day(base.ledger_platform(Tables(spark, data_dir)))
-
-
 def user_day_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-account fees, games, winnings and net revenue per game."""
     return led.user_day_game(base.ledger_platform(Tables(spark, data_dir)))

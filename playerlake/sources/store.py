@@ -1,31 +1,38 @@
-"""Daily snapshot tables with atomic publish and logical expiry.
-
-A snapshot table is a folder of immutable versions plus an append-only
-manifest of ``(ds, path, action, at)`` rows. Publishing writes the new rows
-to a fresh folder and then appends one manifest row that points the day at
-it, so a reader resolves either the old or the new version, never a mix.
-Expiry appends ``expire`` rows. Nothing is deleted here: superseded and
-expired versions stay unreferenced for the storage lifecycle to reclaim.
+"""Tables stored by day, whose days are replaced with one atomic switch.
+
+A table is a folder of immutable versions plus an append-only manifest of
+``(ds, path, action, at)`` rows. A write puts the new rows into a fresh folder
+and then appends one manifest file that points all its days there, so a
+reader sees either the old or the new days, never a mix. Expiry and days
+left without rows append ``expire`` rows. Nothing is deleted here: superseded
+and expired versions stay unreferenced for the storage lifecycle to reclaim.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = "ds DATE, path STRING, action STRING, at TIMESTAMP_NTZ, seq BIGINT"
 
 
 class SnapshotTable:
-    """One snapshot table rooted at a shared folder."""
+    """A table rooted at a shared folder and stored by the days of its ``day`` column.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``schema`` an unwritten table reads as an empty one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, day: str = "ds", schema: T.StructType | str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.day = day
+        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
         self._seq = 0
 
     @property
@@ -33,7 +40,9 @@ class SnapshotTable:
         return f"{self.root}/_manifest"
 
     def _append_manifest(self, rows: DataFrame) -> None:
-        rows.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        at, seq = self._stamp()
+        stamped = rows.select("ds", "path", "action", F.lit(at).cast("timestamp_ntz").alias("at"), F.lit(seq).cast("bigint").alias("seq"))
+        stamped.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def _stamp(self) -> tuple[dt.datetime, int]:
         self._seq += 1
@@ -48,29 +57,44 @@ class SnapshotTable:
                 raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def publish(self, df: DataFrame, ds_col: str = "ds") -> None:
-        """Write every day present in ``df[ds_col]`` as a new version and repoint those days.
+    def _write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new version; its days with their paths."""
+        version = f"{self.root}/v={uuid.uuid4().hex}"
+        df.hint("rebalance", self.day).write.partitionBy(self.day).parquet(version)
+        days = self.spark.read.schema(df.schema).parquet(version).select(F.col(self.day).cast("date").alias("ds")).distinct()
+        return days.select("ds", F.concat(F.lit(f"{version}/{self.day}="), F.date_format("ds", "yyyy-MM-dd")).alias("path"),
+                           F.lit("publish").alias("action"))
+
+    def publish(self, df: DataFrame) -> None:
+        """Write every day present in ``df`` as a new version and repoint those days.
 
         Days not in ``df`` keep their current version; publishing a day again
         replaces it, never appends to it.
         """
-        version = f"{self.root}/v={uuid.uuid4().hex}"
-        df.write.partitionBy(ds_col).parquet(version)
-        at, seq = self._stamp()
-        days = df.select(F.col(ds_col).cast("date").alias("ds")).distinct()
-        rows = days.select("ds", F.concat(F.lit(version + f"/{ds_col}="), F.date_format("ds", "yyyy-MM-dd")).alias("path"),
-                           F.lit("publish").alias("action"), F.lit(at).cast("timestamp_ntz").alias("at"),
-                           F.lit(seq).cast("bigint").alias("seq"))
-        self._append_manifest(rows)
+        self._append_manifest(self._write(df))
+
+    def replace(self, df: DataFrame, days: Iterable[dt.date] | None = None, skip_empty: bool = False) -> None:
+        """Replace ``days`` (default: all) by the rows of ``df``; a day without rows is cleared.
+
+        With ``skip_empty`` an empty ``df`` leaves the table as it is. A row of
+        another day is an error, found before any reader sees it.
+        """
+        written = self._write(df).collect()  # one row per day
+        if skip_empty and not written:
+            return
+        scope = {r["ds"] for r in (self.live().collect())} | {r["ds"] for r in written} if days is None else set(days)
+        strays = {r["ds"] for r in written} - scope
+        if strays:
+            raise ValueError(f"rows outside the replaced days: {sorted(strays)}")
+        empty = scope - {r["ds"] for r in written}
+        rows = [tuple(r) for r in written] + [(d, None, "expire") for d in sorted(empty)]
+        if rows:
+            self._append_manifest(self.spark.createDataFrame(rows, "ds DATE, path STRING, action STRING"))
 
     def expire(self, as_of: str, keep_days: int = 7) -> None:
         """Drop every live day at least ``keep_days`` old, so a missed run leaves nothing behind."""
-        at, seq = self._stamp()
         cutoff = F.date_sub(F.lit(as_of).cast("date"), keep_days)
-        old = self.live().filter(F.col("ds") <= cutoff).select(
-            "ds", "path", F.lit("expire").alias("action"), F.lit(at).cast("timestamp_ntz").alias("at"),
-            F.lit(seq).cast("bigint").alias("seq"))
-        self._append_manifest(old)
+        self._append_manifest(self.live().filter(F.col("ds") <= cutoff).withColumn("action", F.lit("expire")))
 
     def live(self) -> DataFrame:
         """Current (ds, path) of every day whose latest manifest action is a publish."""
@@ -79,23 +103,22 @@ class SnapshotTable:
         cur = m.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
         return cur.filter(F.col("action") == "publish").select("ds", "path")
 
-    def read(self) -> DataFrame:
-        """All live days as one DataFrame with a ``ds`` column.
+    def read(self, days: Iterable[dt.date] | None = None) -> DataFrame | None:
+        """All live days, or those of ``days``, in one scan; null for an unwritten table without a schema.
 
-        The manifest holds one row per day, so listing the live paths on the
+        The manifest holds one row per day and write, so listing the live paths on the
         driver is bounded by the number of days, not by the data.
         """
-        paths = [(r["ds"], r["path"]) for r in self.live().collect()]
-        if not paths:
-            return None
-        frames = [self.spark.read.parquet(p).withColumn("ds", F.lit(d).cast("date")) for d, p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        wanted = None if days is None else set(days)
+        paths = [r["path"] for r in self.live().collect() if wanted is None or r["ds"] in wanted]
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        if paths:
+            found = reader.option("basePath", self.root).parquet(*paths).drop("v")
+            return found.select(*self.schema.names) if self.schema else found
+        return None if self.schema is None else self.spark.createDataFrame([], self.schema)
 
     def row_counts(self) -> DataFrame:
         data = self.read()
         if data is None:
             return self.spark.createDataFrame([], "ds DATE, row_count BIGINT")
-        return data.groupBy("ds").agg(F.count("*").alias("row_count"))
+        return data.groupBy(F.col(self.day).alias("ds")).agg(F.count("*").alias("row_count"))

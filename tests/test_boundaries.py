@@ -271,16 +271,6 @@ def test_cash_kpis_platform_rows_and_all(spark):
     assert out["all"].fees == Decimal("10.00") and out["desktop"].margin is None
 
 
-def test_hourly_refresh_extends_stored_sessions_and_rerun_is_stable(spark):
-    ev = events(spark, [("D1", 0, None), ("D1", 600, None), ("D1", 1400, None), ("D1", 9000, None)])
-    first = sessions.refresh_sessions(None, ev.filter(F.col("event_time") < ts(1000)), "2026-03-01 11:00:00")
-    second = sessions.refresh_sessions(first, ev, "2026-03-01 13:00:00")
-    again = sessions.refresh_sessions(second, ev, "2026-03-01 13:00:00")
-    got = sorted((r.start_ts, r.end_ts) for r in second.collect())
-    assert got == [(ts(0), ts(1400)), (ts(9000), ts(9000))]
-    assert sorted((r.start_ts, r.end_ts) for r in again.collect()) == got
-
-
 def test_as_of_carries_across_hour_buckets_and_falls_back(spark):
     # Entries at 12:00 and 09:00 Eastern are 09:00 and 06:00 Pacific; events are Pacific.
     lg = ledger_rows(spark, [(1, 42, 2 * 3600, "SIGNUP", -5, None, None, None),
