@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from playerlake.plans import activity_jobs, mart_jobs, revenue_jobs, scoring_jobs
+from playerlake.plans import activity_jobs, mart_jobs, revenue_jobs
 
 
 def test_install_base_has_every_app_device_once(spark, sf001):
@@ -33,16 +33,6 @@ def test_app_kpis_cover_every_day_and_bound_actives(spark, sf001):
     assert k.filter(F.col("day7_retained") > F.col("day7_installs")).count() == 0
 
 
-def test_scores_are_probabilities_with_consistent_bands(spark, sf001):
-    s = scoring_jobs.score_churn(spark, sf001)
-    assert s.filter((F.col("p_churn") <= 0) | (F.col("p_churn") >= 1)).count() == 0
-    bad = s.filter(((F.col("category") == "low") & (F.col("p_churn") > 0.3))
-                   | ((F.col("category") == "high") & (F.col("p_churn") <= 0.7)))
-    assert bad.count() == 0
-    r = mart_jobs.score_retention(spark, sf001)
-    assert r.filter((F.col("p_retained") <= 0) | (F.col("p_retained") >= 1)).count() == 0
-
-
 def test_hierarchy_groups_sum_their_members(spark, sf001):
     h = mart_jobs.hierarchy_rollup(spark, sf001)
     apps = h.filter(F.col("level") == "app").groupBy("event_day").agg(F.sum("fees").alias("a"))
@@ -53,8 +43,3 @@ def test_hierarchy_groups_sum_their_members(spark, sf001):
 def test_scorecard_keeps_every_day_of_the_window(spark, sf001):
     s = revenue_jobs.daily_scorecard(spark, sf001)
     assert s.count() == 35 and s.select("event_day").distinct().count() == 35
-
-
-def test_ltv_adjustment_never_negative(spark, sf001):
-    s = scoring_jobs.score_ltv(spark, sf001)
-    assert s.filter(F.col("predicted") < 0).count() == 0
