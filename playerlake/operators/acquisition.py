@@ -4,8 +4,9 @@ horizon revenue, retention, cohort curves, campaign and spend rollups."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlake.functions.columns import canonical_name, epoch_micros
@@ -169,15 +170,83 @@ def last_click(installs: DataFrame, clicks: DataFrame) -> DataFrame:
                     F.col("_b.campaign").alias("campaign"))
 
 
-def canonical_names(spend: DataFrame) -> DataFrame:
-    """Canonical (app, network, platform) of each distinct raw spend triple."""
+@dataclass(frozen=True)
+class NameRule:
+    """A network name for the rows whose columns fit all patterns, from ``first_day`` on and before ``end_day``.
+
+    Patterns are those of SQL's LIKE and ignore case.
+    """
+
+    name: str
+    like: dict[str, str]
+    first_day: str | None = None
+    end_day: str | None = None
+
+    def fits(self, day: str) -> Column:
+        test = F.lit(True)
+        for column, pattern in self.like.items():
+            test = test & F.col(column).ilike(pattern)
+        if self.first_day:
+            test = test & (F.col(day) >= F.lit(self.first_day).cast("date"))
+        return test & (F.col(day) < F.lit(self.end_day).cast("date")) if self.end_day else test
+
+
+#: Networks whose spend is reported under other names than their installs.
+NETWORK_RULES = (
+    NameRule("SEARCHADS", {"source": "%search%"}),
+    NameRule("LEGACYREWARDS", {"source": "%rewards%"}, end_day="2026-04-01"),
+    NameRule("PIXELNESTGEMS", {"app": "gem_league", "source": "pixelnest%"}),
+)
+
+
+def named_network(rules: Sequence[NameRule], day: str = "start_date") -> tuple[Column, Column]:
+    """The canonical network of a spend row and the number of the first rule that fits it, 0 for the general clean-up."""
+    name, number = canonical_name("source", network=True), F.lit(0)
+    for i, rule in reversed(list(enumerate(rules, 1))):
+        name, number = F.when(rule.fits(day), rule.name).otherwise(name), F.when(rule.fits(day), i).otherwise(number)
+    return name, number
+
+
+def canonical_names(spend: DataFrame, rules: Sequence[NameRule] = ()) -> DataFrame:
+    """Canonical (app, network, platform) of each distinct raw spend triple; ``rules`` without dates come before the clean-up."""
+    if any(rule.first_day or rule.end_day for rule in rules):
+        raise ValueError("names without a day can't follow rules with dates")
     d = spend.select("app", "source", "platform").distinct()
     return d.select("app", "source", "platform",
                     canonical_name("app").alias("canonical_app"),
-                    canonical_name("source", network=True).alias("canonical_network"),
+                    named_network(rules)[0].alias("canonical_network"),
                     canonical_name("platform").alias("canonical_platform"))
 
 
+def rule_mapped_spend(spend: DataFrame, rules: Sequence[NameRule] = NETWORK_RULES) -> DataFrame:
+    """Spend per canonical app, network, platform and day, by the rule that named the network."""
+    network, number = named_network(rules)
+    return spend.groupBy(canonical_name("app").alias("canonical_app"), network.alias("canonical_network"),
+                         canonical_name("platform").alias("canonical_platform"), "start_date", number.alias("rule_no")).agg(
+        F.sum("adn_cost").alias("cost"), F.sum("adn_impressions").alias("impressions"),
+        F.sum("adn_clicks").alias("clicks"), F.sum("adn_installs").alias("installs"))
+
+
+def return_on_ad_spend(clicks: DataFrame, first: DataFrame, horizon: DataFrame, spend: DataFrame, as_of: str,
+                       days: Sequence[int] = (7, 30)) -> DataFrame:
+    """Cost, installs and their deposits per campaign and day; days with only cost or only installs stay.
+
+    ``clicks`` are the last clicks of the ``first`` installs. Sides are summed up on their own before they meet, so
+    neither is repeated. Deposits of a horizon that isn't over on ``as_of`` are null.
+    """
+    paid = [f"deposits_d{n}" for n in days]
+    won = (first.select("feed_row_id", "synthetic_id", F.to_date("install_date").alias("event_day"))
+           .join(clicks.filter(F.col("campaign").isNotNull()).select("feed_row_id", "campaign"), "feed_row_id")
+           .join(horizon.select(F.col("idfv").alias("synthetic_id"), *paid), "synthetic_id", "left")
+           .groupBy("campaign", "event_day").agg(F.count("*").alias("installs"), *(F.sum(c).alias(c) for c in paid)))
+    cost = spend.groupBy(F.col("adn_campaign_id").alias("campaign"), F.col("start_date").alias("event_day")).agg(F.sum("adn_cost").alias("cost"))
+    rows = cost.join(won, ["campaign", "event_day"], "full").fillna(0, ["cost", "installs", *paid])
+    over = {n: F.date_add("event_day", n) <= F.lit(as_of).cast("date") for n in days}
+    rows = rows.withColumns({f"deposits_d{n}": F.when(over[n], F.col(f"deposits_d{n}")) for n in days})
+    return rows.select("campaign", "event_day", "cost", "installs", *paid, F.when(F.col("installs") > 0, F.col("cost") / F.col("installs")).alias("cpi"),
+                       *(F.when(F.col("cost") != 0, F.col(f"deposits_d{n}") / F.col("cost")).alias(f"roas_d{n}") for n in days))
+
+
 def spend_rollup(spend: DataFrame) -> DataFrame:
     """Cost, impressions, clicks and installs per canonical key and day."""
     s = spend.select(

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerlake.functions.columns import account_id, is_missing_id
+from playerlake.functions.columns import account_id, is_deposit, is_missing_id, money_sum0
+from playerlake.operators.graphs import connected
 
 COMBO_COLUMNS = ("idfv", "user_id", "idfa", "android_id", "install_id", "synthetic_id")
 ID_TYPES = ("user_id", "idfa", "android_id", "install_id", "synthetic_id")
@@ -173,3 +174,47 @@ def enrich_hardware(models: DataFrame, catalog: DataFrame, attributes: Sequence[
         out = out.join(c, key == F.col(f"_k{step}"), "left").drop(f"_k{step}")
     pick = lambda a: F.coalesce(*[F.col(f"_c{s}.{a}") for s in range(max_trim + 1)])
     return out.select("device_model", pick("release_date").alias("release_date"), *[pick(a).alias(a) for a in attributes])
+
+
+def first_resolvable(touches: DataFrame, id_map: DataFrame, retry_days: int = 15) -> DataFrame:
+    """``touches`` with ``synthetic_id``, ``resolved_by`` and ``resolved_on``, as daily runs would have resolved them.
+
+    ``touches`` has platform, id1, id2 and click_day. A run tries the touches of its day and of the
+    ``retry_days`` before it against the pairs seen by then; the first run that finds a device decides, and in it the
+    advertising id before the vendor id. As the earliest device of an id is both the first to be found
+    and the one that wins, one lookup per id stands for all runs, and pairs seen later change nothing.
+    """
+    seen = F.struct("first_seen", "idfv")
+    by_id = id_map.filter(F.col("id_type").isin("idfa", "android_id")).groupBy("id_type", "id").agg(F.min(seen).alias("found"))
+    devices = id_map.groupBy("idfv").agg(F.min(seen).alias("found")).select(F.lit("idfv").alias("id_type"), F.col("idfv").alias("id"), "found")
+    known = by_id.unionByName(devices).select(F.concat_ws(":", "id_type", "id").alias("known"), F.to_date("found.first_seen").alias("since"), F.col("found.idfv").alias("device"))
+
+    def found(rows: DataFrame, key: Column, name: str) -> DataFrame:
+        return rows.withColumn("_key", key).join(known.select(F.col("known").alias("_key"), F.col("since").alias(f"_{name}_since"), F.col("device").alias(f"_{name}")),
+                                                 "_key", "left").drop("_key")
+
+    ios, android = (F.lower("platform") == p for p in ("ios", "android"))
+    rows = found(touches, F.when(ios, F.concat(F.lit("idfa:"), "id1")), "advertising")
+    rows = found(rows, F.when(ios, F.concat(F.lit("idfv:"), "id2")).when(android, F.concat(F.lit("android_id:"), "id2")), "vendor")
+    tries = [F.when(F.col(f"_{name}").isNotNull(), F.struct(F.greatest("click_day", f"_{name}_since").alias("day"), F.lit(name).alias("by"), F.col(f"_{name}").alias("device")))
+             for name in ("advertising", "vendor")]
+    first = F.least(*tries)  # 'advertising' sorts before 'vendor' on the same day
+    first = F.when(first["day"] <= F.date_add("click_day", retry_days), first)
+    return rows.select(*touches.columns, first["device"].alias("synthetic_id"), first["by"].alias("resolved_by"), first["day"].alias("resolved_on"))
+
+
+def linked_accounts(id_map: DataFrame, players: DataFrame, ledger: DataFrame, max_accounts: int = 20) -> DataFrame:
+    """Groups of two and more accounts that a chain of shared devices connects, with what their members deposited.
+
+    A device of more than ``max_accounts`` accounts is a test or public one and connects nobody.
+    """
+    used = id_map.filter(F.col("id_type") == "user_id").select(F.upper("idfv").alias("device"), F.trim("id").try_cast("bigint").alias("user_id"))
+    used = used.distinct().join(players.select("user_id"), "user_id", "left_semi")
+    sizes = used.groupBy("device").agg(F.count("*").alias("n"), F.min("user_id").alias("first")).filter(F.col("n").between(2, max_accounts))
+    shared = used.join(sizes, "device").select("device", "user_id", "first")
+    groups = connected(shared.select(F.col("user_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "user_id")
+    devices = shared.select("device", F.col("first").alias("user_id")).distinct().join(groups, "user_id").groupBy("group_id").agg(F.count("*").alias("devices"))
+    paid = ledger.filter(is_deposit()).groupBy("user_id").agg(F.sum("amount").alias("paid"))
+    members = groups.join(players.select("user_id", "user_banned"), "user_id").join(paid, "user_id", "left")
+    totals = members.groupBy("group_id").agg(F.count("*").alias("accounts"), F.count_if(F.col("user_banned") == 1).alias("banned"), money_sum0(F.col("paid")).alias("deposits"))
+    return groups.join(totals.join(devices, "group_id"), "group_id").select("user_id", "group_id", "accounts", "devices", "banned", "deposits")

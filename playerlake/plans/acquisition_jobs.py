@@ -5,6 +5,8 @@ Each job takes a session and the folder holding the source tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,5 +106,26 @@ def cost_per_install(spark: SparkSession, data_dir: str) -> DataFrame:
     return acq.cost_per_install(base.first_installs(t), base.spend_rollup(t))
 
 
+def return_on_ad_spend(spark: SparkSession, data_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """Cost per install and return on ad spend per campaign and day."""
+    t = Tables(spark, data_dir)
+    first = base.first_installs(t)
+    clicks = acq.last_click(first, base.touches(t).filter(F.col("kind") == "click"))
+    return acq.return_on_ad_spend(clicks, first, base.horizon(t), base.spend(t), as_of)
+
+
+def rule_mapped_spend(spark: SparkSession, data_dir: str, rules: Sequence[acq.NameRule] = acq.NETWORK_RULES) -> DataFrame:
+    """Spend per canonical key and day, where ordered name rules come before the general clean-up."""
+    return acq.rule_mapped_spend(base.spend(Tables(spark, data_dir)), rules)
+
+
+def resolve_touch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app's own device of each click and impression and the day it was found, per identifiers and day."""
+    t = Tables(spark, data_dir)
+    groups = base.touches(t).groupBy("kind", F.lower("platform").alias("platform"), "id1", "id2", F.to_date("click_date").alias("click_day")).agg(F.count("*").alias("touches"))
+    return ident.first_resolvable(groups, base.id_map(t)).select(
+        "kind", "platform", "id1", "id2", "click_day", "synthetic_id", "resolved_by", "resolved_on", "touches")
+
+
 def install_base_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.flatten_installs(Tables(spark, data_dir).install_feed)

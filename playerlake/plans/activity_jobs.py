@@ -71,6 +71,12 @@ def first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ident.first_links(Tables(spark, data_dir).client_events)
 
 
+def linked_accounts(spark: SparkSession, data_dir: str, max_accounts: int = 20) -> DataFrame:
+    """Groups of accounts connected through shared devices, with banned members and deposits."""
+    t = Tables(spark, data_dir)
+    return ident.linked_accounts(base.id_map(t), t.players, t.ledger, max_accounts)
+
+
 def registration_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """App or web signup of each account from its first login."""
     t = Tables(spark, data_dir)
