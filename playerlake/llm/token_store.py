@@ -18,13 +18,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playerlake.llm.bpe import codec, encode_texts
+from playerlake.llm.bpe import codec, text_chunks
 from playerlake.llm.staging import group_count, staged
 from playerlake.session import scratch_dir
 
 #: Text bytes whose ids fill one shard.
 SHARD_TEXT_BYTES = 32 << 20
-MANIFEST = "shard int, file string, width int, n_docs long, n_tokens long"
+MANIFEST = "shard int, file string, width int, n_docs long, n_tokens long, first_key long, last_key long"
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -103,13 +103,13 @@ def write_store(df: DataFrame, path: str, tokenizer: str, end_id: int | None = N
     """Encode all whole texts into shards below ``path``; returns the manifest, one row per shard.
 
     A null text is empty. Null keys come first and are reached only by reading in order;
-    rows that share a key stay together and are found together. Each attempt of a task
+    rows that share a key stay together and are found together. The texts go to their shards
+    first and are encoded as they are written, so the ids lie on disk once. Each attempt of a task
     writes files of its own, and the manifest names those of the attempt that succeeded.
     """
     width = 2 if codec(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4
     shards = group_count(df, text, shard_text_bytes)
-    encoded = staged(encode_texts(df.select(df[key].cast("long").alias("_key"), df[text].alias("_text")), tokenizer,
-                                  "_text", ("_key",), end_id=end_id, width=width), "token-ids")
+    end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, lengths, shard, n_null = [], [], 0, 0
@@ -117,27 +117,28 @@ def write_store(df: DataFrame, path: str, tokenizer: str, end_id: int | None = N
         files, folder = FileSystem.from_uri(path)
         files.create_dir(folder, recursive=True)
         with files.open_output_stream(f"{folder}/{name}.ids") as out:
-            for batch in batches:
-                shard = batch.column(2)[0].as_py() if len(batch) else shard
-                n_null += batch.column(0).null_count
-                keys.append(batch.column(0).fill_null(0).to_numpy(zero_copy_only=False))
-                for ids in batch.column(1):
-                    data = ids.as_buffer()
-                    lengths.append(data.size // width)
-                    out.write(data)
+            for rows, texts in text_chunks(batches, "_text"):
+                shard = rows.column(2)[0].as_py()
+                n_null += rows.column(0).null_count
+                keys.append(rows.column(0).fill_null(0).to_numpy(zero_copy_only=False))
+                for ids in codec(tokenizer).encode(texts):
+                    lengths.append(len(ids + end) // 4)
+                    out.write(np.frombuffer(ids + end, "<u4").astype(f"<u{width}").tobytes())
         if not lengths:
             return
         starts = np.cumsum([0, *lengths])
-        packed = io.BytesIO()
-        np.savez(packed, **ShardIndex.parts(np.concatenate(keys), starts, n_null))
+        packed, keys = io.BytesIO(), np.concatenate(keys)
+        np.savez(packed, **ShardIndex.parts(keys, starts, n_null))
         with files.open_output_stream(f"{folder}/{name}.index") as out:
             out.write(packed.getvalue())
-        row = {"shard": shard, "file": name, "width": width, "n_docs": len(lengths), "n_tokens": int(starts[-1])}
+        named = [int(k) for k in keys[n_null:][[0, -1]]] if n_null < len(keys) else [None, None]
+        row = {"shard": shard, "file": name, "width": width, "n_docs": len(lengths), "n_tokens": int(starts[-1]), "first_key": named[0], "last_key": named[1]}
         yield pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("file", pa.string()), ("width", pa.int32()),
-                                                           ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
+                                                           *((c, pa.int64()) for c in ("n_docs", "n_tokens", "first_key", "last_key"))]))
 
-    ordered = encoded.repartitionByRange(shards, "_key").sortWithinPartitions("_key")
-    return staged(ordered.select("_key", "ids", F.spark_partition_id().alias("_shard")).mapInArrow(write, MANIFEST), "manifest")
+    texts = df.select(df[key].cast("long").alias("_key"), df[text].alias("_text"))
+    ordered = texts.repartitionByRange(shards, "_key").sortWithinPartitions("_key")
+    return staged(ordered.select("_key", "_text", F.spark_partition_id().alias("_shard")).mapInArrow(write, MANIFEST), "manifest")
 
 
 def open_shard(path: str, name: str) -> tuple[ShardIndex, pa.NativeFile]:
@@ -148,6 +149,19 @@ def open_shard(path: str, name: str) -> tuple[ShardIndex, pa.NativeFile]:
     return index, files.open_input_file(f"{folder}/{name}.ids")
 
 
+def read_document(path: str, manifest: DataFrame, key: int) -> list[np.ndarray]:
+    """The ids of every document stored under ``key``, read by place from the one shard that can hold it."""
+    found = []
+    for row in manifest.filter(F.lit(key).between(F.col("first_key"), F.col("last_key"))).collect():
+        index, ids = open_shard(path, row["file"])
+        first, count = (int(x[0]) for x in index.find(np.array([key])))
+        if count and index.keys[first] == key:  # another key can share the fingerprint
+            for start, end in zip(index.starts[first:first + count], index.starts[first + 1:first + count + 1]):
+                ids.seek(int(start) * row["width"])
+                found.append(np.frombuffer(ids.read(int(end - start) * row["width"]), f"<u{row['width']}"))
+    return found
+
+
 def stored_documents(spark: SparkSession, path: str, manifest: DataFrame, key: str = "doc_id") -> DataFrame:
     """Per stored document its key, ``start`` in the whole store, ``n_tokens`` and ``ids_crc32``.
 

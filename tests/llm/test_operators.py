@@ -135,6 +135,14 @@ def test_token_store_reads_back_by_key(spark, docs, rows, empty, library, word_f
             assert any(r.doc_id == key and r.start == start for r in found)
         start += len(ids)
     assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == expected and manifest.count() > 1
+    known = {}
+    for key, text, _ in rows:
+        known.setdefault(key, []).append(library(text) + [2])
+    for key in (0, 7, len(known) - 2):
+        assert [ids.tolist() for ids in token_store.read_document(path, manifest, key)] == known[key]
+    assert token_store.read_document(path, manifest, -5) == token_store.read_document(path, manifest, 1 << 40) == []
+    twice = token_store.write_store(docs.filter("doc_id < 4").unionByName(docs.filter("doc_id = 3")), str(tmp_path / "twice"), word_file, end_id=2)
+    assert [ids.tolist() for ids in token_store.read_document(str(tmp_path / "twice"), twice, 3)] == known[3] * 2
     nothing = token_store.write_store(empty, str(tmp_path / "none"), word_file)
     assert token_store.stored_documents(spark, str(tmp_path / "none"), nothing).count() == 0
 
@@ -150,6 +158,8 @@ def test_shards_are_even_and_random(spark, docs, rows, empty):
     assert len(found) == len(rows) and np.ptp(found["shard"].value_counts().to_numpy()) <= 1
     assert all(sorted(own.slot) == list(range(len(own))) for _, own in found.groupby("shard"))
     assert sharding.shuffle_into_shards(empty, 4).count() == 0
+    named = docs.select("doc_id", F.col("text").alias("_origin"), F.col("doc_id").alias("_row"))
+    assert sharding.shuffle_into_shards(named, 4).drop("shard", "slot").exceptAll(named).count() == 0
     draws = np.array([sharding.draw(np.random.default_rng(i), 30, 70, 20) for i in range(4000)])
     assert abs(draws.mean() - 6) < 0.15 and abs(draws.var() - 20 * 0.3 * 0.7 * 80 / 99) < 0.3
     matrix = np.array(sharding.communication_matrix([5, 0, 9, 7], [6, 5, 5, 5], 1))
