@@ -8,10 +8,14 @@ document finds its windows by its place in the queue, in whatever partition it l
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerlake.llm.bpe import encode_texts
+from playerlake.llm.bpe import codec, encode_texts
 from playerlake.llm.staging import staged
 
 #: Most groups of windows whose token totals are summed in one place.
@@ -25,6 +29,14 @@ def totals_before(df: DataFrame, group: str, size: str, by: list[str]) -> DataFr
     return sums.select(*by, group, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
 
 
+def widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the 16-bit ``ids`` of each row into 32-bit ones."""
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        ids = [np.frombuffer(i.as_buffer(), "<u2").astype("<u4").tobytes() for i in batch.column(at)]
+        yield batch.set_column(at, "ids", pa.array(ids, pa.binary()))
+
+
 def pack(df: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, window_sequences: int = 32,
          shares: dict[str, float] | None = None, text: str = "text", key: str = "doc_id",
          source: str = "source") -> DataFrame:
@@ -40,9 +52,10 @@ def pack(df: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, windo
     """
     named = df.select(df[key].alias("_key"), F.coalesce(F.concat(F.lit("="), df[source].cast("string")), F.lit("")).alias("_queue"),
                       F.coalesce(df[text], F.lit("")).alias("_text"), F.monotonically_increasing_id().alias("_row"))
-    docs = staged(encode_texts(named, tokenizer, "_text", ("_key", "_queue", "_row"), end_id=end_id), "encoded")
+    id_bytes = 2 if codec(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else 4  # bytes of an id until it is returned
+    docs = staged(encode_texts(named, tokenizer, "_text", ("_key", "_queue", "_row"), end_id=end_id, width=id_bytes), "encoded")
     sizes = docs.select("_row", "_queue", F.shiftright("_row", 33).alias("_part"),
-                        (F.octet_length("ids") / 4).cast("long").alias("n"))
+                        (F.octet_length("ids") / id_bytes).cast("long").alias("n"))
     queues = sizes.groupBy("_queue").agg(F.sum("n").alias("tokens"))
     whole = queues.agg(F.sum("tokens"), F.count("*")).first()
     if not whole[0]:
@@ -92,7 +105,8 @@ def pack(df: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, windo
               .select("_row", "n", "sequence_id", (F.col("start") + F.col("low") - F.col("at")).alias("start"),
                       (F.col("high") - F.col("low")).alias("length"),
                       (F.col("low") - F.col("sequence_id") * capacity).alias("offset")))
-    cut = F.substring(F.col("ids"), (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
-    return (docs.select("_row", "_key", "ids").join(pieces, "_row")
-            .select(F.col("_key").alias(key), "start", "length", cut.alias("ids"), F.col("n").alias("doc_tokens"),
-                    "sequence_id", "offset"))
+    cut = F.substring(F.col("ids"), (F.col("start") * id_bytes + 1).cast("int"), (F.col("length") * id_bytes).cast("int"))
+    packed = (docs.select("_row", "_key", "ids").join(pieces, "_row")
+              .select(F.col("_key").alias(key), "start", "length", cut.alias("ids"), F.col("n").alias("doc_tokens"),
+                      "sequence_id", "offset"))
+    return packed.mapInArrow(widened, packed.schema) if id_bytes == 2 else packed
