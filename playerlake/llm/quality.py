@@ -75,17 +75,19 @@ LETTERS = b"0123456789" + UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
 
 def with_features(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The ``keep`` columns (default all) and one long column per feature of the whole text; null counts as empty."""
-    kept = [c for c in keep or df.columns if c not in FEATURES]
+    kept = [c for c in (df.columns if keep is None else keep) if c not in FEATURES]
     schema = df.select(*kept).schema
     for name in FEATURES:
         schema = schema.add(name, "long")
 
+    own = text in kept  # then the text need not be sent twice
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches, "_text"):
+        for rows, texts in text_chunks(batches, text if own else "_text"):
             values = np.array([text_features(t) for t in texts], np.int64).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *(pa.array(v) for v in values.T)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*(rows.columns if own else rows.columns[:-1]), *(pa.array(v) for v in values.T)], names=schema.names)
 
-    return df.select(*kept, df[text].alias("_text")).mapInArrow(run, schema)
+    return df.select(*kept, *([] if own else [df[text].alias("_text")])).mapInArrow(run, schema)
 
 
 def rule_votes() -> dict[str, Column]:
@@ -146,13 +148,38 @@ def with_quality(df: DataFrame, text: str = "text", keep: list[str] | None = Non
     estimate rests on the documents that don't fail outright and gathers the counts of all vote patterns, at most three to the power of the
     rules. Null and empty texts fail; an empty table stays empty.
     """
-    votes = rule_votes()
-    rows = staged(with_features(df, text, keep).withColumn("_votes", F.concat_ws(",", *votes.values())), "quality-votes")
-    rows = rows.withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent))
+    rows = staged(voted(df, text, keep, min_words, max_repeat_percent), "quality-votes")
+    return judged(rows, pattern_qualities(rows), threshold)
+
+
+def good_documents(df: DataFrame, text: str = "text", min_words: int = 20, max_repeat_percent: int = 30, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``df`` that ``with_quality`` keeps, unchanged, whatever their columns are called.
+
+    Features are computed once for the estimate and again to pick the rows, so that no text is stored or shuffled.
+    """
+    limits = (min_words, max_repeat_percent)
+    table = pattern_qualities(voted(df, text, [], *limits))
+    others = F.struct(*(c for c in df.columns if c != text)).alias("_others")
+    rows = voted(df.select(others, df[text].alias("_body")), "_body", ["_others", "_body"], *limits)
+    kept = judged(rows, table, threshold).filter("kept")
+    return kept.select(*(F.col("_body" if c == text else f"_others.`{c}`").alias(c) for c in df.columns))
+
+
+def voted(df: DataFrame, text: str, keep: list[str] | None, min_words: int, max_repeat_percent: int) -> DataFrame:
+    """``with_features`` with the votes of all rules and ``base_failed``."""
+    rows = with_features(df, text, keep).withColumn("_votes", F.concat_ws(",", *rule_votes().values()))
+    return rows.withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent))
+
+
+def pattern_qualities(rows: DataFrame) -> DataFrame:
+    """The probability of good quality for each pattern of votes in ``rows``."""
     found = rows.groupBy("_votes").agg(F.count(F.when(~F.col("base_failed"), 1))).collect()
-    patterns = np.array([[int(v) for v in r[0].split(",")] for r in found]).reshape(-1, len(votes))
+    patterns = np.array([[int(v) for v in r[0].split(",")] for r in found]).reshape(-1, len(rule_votes()))
     counts = np.array([r[1] for r in found], float)
     good = posterior(patterns, *estimate(patterns, counts)) if found else []
-    table = df.sparkSession.createDataFrame([(r[0], float(g)) for r, g in zip(found, good)], "_votes string, quality double")
+    return rows.sparkSession.createDataFrame([(r[0], float(g)) for r, g in zip(found, good)], "_votes string, quality double")
+
+
+def judged(rows: DataFrame, table: DataFrame, threshold: float) -> DataFrame:
     return (rows.drop("quality").join(F.broadcast(table), "_votes").drop("_votes")
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)))
