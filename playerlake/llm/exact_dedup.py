@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from playerlake.llm.staging import staged
 from playerlake.session import scratch_dir
 
-#: State on disk, without disk space reserved ahead in each of many small stores.
+#: State on disk, without disk space reserved ahead in each of many small stores. An executor's stores share
+#: one bounded cache, and those of ended queries are closed soon.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "10s",
 }
 
 
@@ -88,5 +92,5 @@ def mark_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", normal
 def drop_copies(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that ``mark_copies`` keeps, with all their columns."""
     kept = mark_copies(docs, **options).filter("kept").select(F.col("file").alias("_file"), F.col("place").alias("_place"))
-    located = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    return located.join(kept, ["_file", "_place"], "left_semi").select(*docs.columns)
+    located = docs.select(F.struct("*").alias("_row"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return located.join(kept, ["_file", "_place"], "left_semi").select("_row.*")
