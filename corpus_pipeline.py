@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playerlake.llm.bpe import tokenizer_file
 from playerlake.llm.exact_dedup import drop_copies
 from playerlake.llm.packing import pack
-from playerlake.llm.quality import with_quality
+from playerlake.llm.quality import good_documents
 from playerlake.llm.similarity import similar_documents
 from playerlake.llm.staging import documents, staged
 from playerlake.llm.substrings import remove_repeats
@@ -20,7 +20,7 @@ from playerlake.llm.substrings import remove_repeats
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the combined quality rules accept."""
-    return with_quality(docs).filter("kept").select(*docs.columns)
+    return good_documents(docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,16 +35,18 @@ def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.row_index").alias("place"))
-    located = docs.select("*", place.alias("_row"))
-    others = similar_documents(located, key="_row").filter("_row != component_id").select("_row.file", "_row.place")
-    return (located.withColumns({"_file": F.col("_row.file"), "_place": F.col("_row.place")})
-            .join(others.toDF("_file", "_place"), ["_file", "_place"], "left_anti").select(*docs.columns))
+    named = docs.select(place.alias("_row"), F.col("text").alias("_body"))
+    others = similar_documents(named, text="_body", key="_row").filter("_row != component_id").select("_row.file", "_row.place")
+    located = docs.select(F.struct("*").alias("_whole"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return located.join(others.toDF("_file", "_place"), ["_file", "_place"], "left_anti").select("_whole.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 words and more that appeared before; emptied ones go."""
-    return (remove_repeats(docs, length=50).filter("n_words > n_removed")
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    cut = remove_repeats(docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_body"), others.alias("_others")), 50, "_body", "_id")
+    new = {"text": F.col("_body"), "n_chars": F.char_length("_body").cast("long")}
+    return cut.filter("n_words > n_removed").select(*(new.get(c, F.col("_others")[c]).alias(c) for c in docs.columns))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
