@@ -9,11 +9,11 @@ from __future__ import annotations
 import argparse
 
 from playerlake.plans import (acquisition_jobs, activity_jobs, crm_jobs, feature_jobs, import_jobs, maintained_jobs,
-                              mart_jobs, model_jobs, revenue_jobs, scoring_jobs)
+                              mart_jobs, model_jobs, report_jobs, revenue_jobs, scoring_jobs)
 from playerlake.session import build_session
 
 MODULES = [acquisition_jobs, activity_jobs, revenue_jobs, crm_jobs, feature_jobs, scoring_jobs, import_jobs, mart_jobs,
-           maintained_jobs, model_jobs]
+           maintained_jobs, model_jobs, report_jobs]
 
 
 def find_job(name: str):

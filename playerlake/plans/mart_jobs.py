@@ -166,124 +166,6 @@ def install_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.unionByName(o)
 
 
-# --- KPI reports ------------------------------------------------------------
-
-# Ad formats and their price caps: full-screen and video impressions priced
-# above the cap count as 0; banners are uncapped.
-AD_FORMATS = (("interstitial", 2.0), ("rewarded", 2.0), ("video", 2.0), ("banner", None))
-
-
-def ad_revenue(spark: SparkSession, data_dir: str, formats=AD_FORMATS) -> DataFrame:
-    """Daily ad impressions and revenue per format from impression events;
-    blank prices count as 0, as do capped formats priced over the cap."""
-    ev = Tables(spark, data_dir).client_events.filter(F.lower("event_name") == "ad_impression")
-    fmt = F.lower(F.trim("str_attr1"))
-    price = F.coalesce(F.col("num_attr1"), F.lit(0.0))
-    aggs = []
-    for name, cap in formats:
-        p = price if cap is None else F.when(price > cap, 0.0).otherwise(price)
-        aggs += [F.count(F.when(fmt == name, 1)).alias(f"{name}_impressions"),
-                 F.coalesce(F.sum(F.when(fmt == name, p)), F.lit(0.0)).alias(f"{name}_revenue")]
-    g = ev.groupBy("event_day").agg(*aggs)
-    return g.withColumn("ad_revenue", sum(F.col(f"{n}_revenue") for n, _ in formats))
-
-
-def app_daily_kpis(spark: SparkSession, data_dir: str, start: str = FIRST_DAY, end: str = REPORT_DAY) -> DataFrame:
-    """Per day for the app: bookings (app entry fees times that day's site
-    margin), ad revenue, daily and 30-day active devices, installs, paying
-    devices and day-N retention, on a complete day spine."""
-    t = Tables(spark, data_dir)
-    lp = base.ledger_platform(t).filter(is_cash_entry() & (F.col("platform") == "app"))
-    margin = led.game_margin(t.ledger, t.tournaments).select("event_day", "gametype_id", "margin")
-    book = lp.withColumn("event_day", F.to_date("trans_date")).join(margin, ["event_day", "gametype_id"], "left") \
-        .groupBy("event_day").agg(F.sum(-F.col("amount").cast("double") * F.coalesce("margin", F.lit(0.0))).alias("bookings"))
-    act = kpis.rolling_active(t.client_events.select("idfv", "event_day"), spark, start, end)
-    installs = base.app_devices(t).groupBy(F.col("install_day").alias("event_day")).agg(F.count("*").alias("installs"))
-    payers = base.deposit_events(t).filter(F.col("idfv").isNotNull()).groupBy("event_day").agg(
-        F.countDistinct("idfv").alias("payers"))
-    ret = kpis.retention_by_report_day(base.app_devices(t), base.app_device_days(t), spark, start, end) \
-        .groupBy("event_day").pivot("days", [1, 7, 30]).agg(F.first("cohort").alias("installs"), F.first("retained").alias("retained"))
-    ad = ad_revenue(spark, data_dir).select("event_day", "ad_revenue")
-    out = act.join(book, "event_day", "left").join(ad, "event_day", "left").join(installs, "event_day", "left") \
-        .join(payers, "event_day", "left").join(ret, "event_day", "left")
-    return out.select("event_day", F.lit("skill-app").alias("app_name"),
-                      F.coalesce("bookings", F.lit(0.0)).alias("transactional_bookings"),
-                      F.coalesce("ad_revenue", F.lit(0.0)).alias("advertising_revenue"),
-                      F.col("active_1d").alias("daily_active_users"), F.col("active_30d").alias("monthly_active_users"),
-                      F.coalesce("installs", F.lit(0)).alias("installs"), F.coalesce("payers", F.lit(0)).alias("payers"),
-                      *[F.col(f"{n}_{k}").alias(f"day{n}_{k}") for n in (1, 7, 30) for k in ("installs", "retained")])
-
-
-# Reporting hierarchy: platforms roll up into overlapping studio groups.
-HIERARCHY = (("web", "desktop"), ("web", "moweb"), ("mobile", "moweb"), ("mobile", "app"),
-             ("all", "desktop"), ("all", "moweb"), ("all", "app"))
-
-
-def hierarchy_rollup(spark: SparkSession, data_dir: str, hierarchy=HIERARCHY, weeks: int = 1) -> DataFrame:
-    """Daily cash fees per platform, summed to overlapping groups (each day is
-    summed first, then compared with the same weekday a week earlier)."""
-    t = Tables(spark, data_dir)
-    daily = kpis.daily_fees(base.ledger_platform(t).filter(F.col("platform").isNotNull()), by=["platform"])
-    members = F.broadcast(spark.createDataFrame(list(hierarchy), "grp string, platform string"))
-    apps = daily.select("event_day", F.col("platform").alias("grp"), F.lit("app").alias("level"), "value")
-    groups = daily.join(members, "platform").groupBy("event_day", "grp").agg(F.sum("value").alias("value")) \
-        .withColumn("level", F.lit("group"))
-    both = apps.unionByName(groups.select("event_day", "grp", "level", "value"))
-    prior = both.select(F.date_add("event_day", 7 * weeks).alias("event_day"), "grp", "level", F.col("value").alias("prior"))
-    j = both.join(prior, ["event_day", "grp", "level"], "left")
-    return j.select("event_day", "level", "grp", money(F.col("value")).alias("fees"), money(F.col("prior")).alias("fees_prior_week"),
-                    F.when(F.coalesce("prior", F.lit(0)) == 0, 0.0).otherwise(F.col("value") / F.col("prior") - 1).alias("change"))
-
-
-def month_to_date(spark: SparkSession, data_dir: str, day: str = REPORT_DAY, budget: DataFrame | None = None) -> DataFrame:
-    """Per platform and metric: this month's daily mean to the report day
-    against last month's daily mean and against budget; platforms without an
-    ad budget are flagged."""
-    t = Tables(spark, data_dir)
-    d = F.lit(day).cast("date")
-    fees = kpis.daily_fees(base.ledger_platform(t).filter(F.col("platform").isNotNull()), by=["platform"]) \
-        .withColumn("variable", F.lit("fees"))
-    ads = ad_revenue(spark, data_dir).select("event_day", F.lit("app").alias("platform"), F.col("ad_revenue").alias("value")) \
-        .withColumn("variable", F.lit("ad_revenue"))
-    m = fees.unionByName(ads)
-    this_m = (F.trunc("event_day", "month") == F.trunc(d, "month")) & (F.col("event_day") <= d)
-    last_m = F.trunc("event_day", "month") == F.add_months(F.trunc(d, "month"), -1)
-    days_this = F.dayofmonth(d)
-    days_last = F.dayofmonth(F.last_day(F.add_months(d, -1)))
-    g = m.groupBy("platform", "variable").agg(
-        (F.coalesce(F.sum(F.when(this_m, F.col("value"))), F.lit(0)) / days_this).alias("mtd_daily_mean"),
-        (F.coalesce(F.sum(F.when(last_m, F.col("value"))), F.lit(0)) / days_last).alias("last_month_daily_mean"))
-    if budget is None:
-        budget = spark.createDataFrame([], "platform string, variable string, budget_daily double")
-    g = g.join(budget, ["platform", "variable"], "left")
-    no_ad = budget.filter(F.col("variable") == "ad_revenue").select("platform").withColumn("_has_ad", F.lit(True))
-    return g.join(no_ad, "platform", "left").select(
-        "platform", "variable", F.col("mtd_daily_mean").cast("double"), F.col("last_month_daily_mean").cast("double"),
-        "budget_daily", F.when(F.col("budget_daily").isNull(), None)
-        .otherwise(F.try_divide(F.col("mtd_daily_mean"), F.col("budget_daily")) - 1).alias("vs_budget"),
-        F.col("_has_ad").isNull().alias("no_ad_budget"))
-
-
-def pick_annotations(spark: SparkSession, data_dir: str, manual: DataFrame | None = None,
-                     start: str = "2026-01-29", end: str = REPORT_DAY) -> DataFrame:
-    """One note per game type and day: a manual note first, else the newest
-    automatic one (drops explained by a spike week)."""
-    t = Tables(spark, data_dir)
-    types = t.tournaments.select(F.col("tournament_id").alias("product_id"), "gametype_id")
-    fees = kpis.daily_fees(t.ledger.join(types, "product_id"), by=["gametype_id"])
-    auto = kpis.explain_drops(fees, spark, start, end).select(
-        "gametype_id", "event_day", F.concat(F.lit("Down "), F.format_number(
-            (1 - F.col("day_value").cast("double") / F.col("mean4")) * 100, 1), F.lit("% vs 4-week mean; spike week(s) "),
-            F.col("spike_weeks")).alias("note"), F.lit(1).alias("_prio"), F.lit(None).cast("timestamp_ntz").alias("_at"))
-    notes = auto
-    if manual is not None:
-        notes = notes.unionByName(manual.select("gametype_id", "event_day", "note", F.lit(0).alias("_prio"),
-                                                F.col("created_at").alias("_at")))
-    w = Window.partitionBy("gametype_id", "event_day").orderBy("_prio", F.col("_at").desc_nulls_last(), "note")
-    return notes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(
-        "gametype_id", "event_day", "note", F.when(F.col("_prio") == 0, "manual").otherwise("auto").alias("kind"))
-
-
 # --- revenue products ---------------------------------------------------------
 
 # Contract terms per referral partner: fee share and, for the bonus contract,

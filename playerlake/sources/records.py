@@ -14,6 +14,16 @@ KINDS = {
     "referrals": ("site_records", "user_id BIGINT, advertiser_code STRING, partner_ref STRING"),
     "partner_terms": ("lookup_records", "advertiser_code STRING, partner STRING, partner_class STRING, revenue_share DOUBLE, "
                                         "points_per_unit INT, positive_only BOOLEAN"),
+    "app_groups": ("lookup_records", "app_name STRING, studio STRING, groups ARRAY<STRING>"),
+    "forecast": ("lookup_records", "event_day DATE, app_name STRING, forecast_iap DOUBLE, forecast_ad DOUBLE"),
+    "report_notes": ("lookup_records", "note_id BIGINT, report_date DATE, app_name STRING, annotation STRING, is_auto BOOLEAN, created_time TIMESTAMP_NTZ"),
+    "device_catalog": ("lookup_records", "catalog_id BIGINT, brand STRING, model STRING, model_code STRING, code_name STRING, oem_id STRING, released STRING, "
+                                         "category STRING, cpu_speed DOUBLE, display_resolution STRING, display_diagonal_mm DOUBLE"),
+    "segment_centers": ("lookup_records", "cluster_type STRING, cluster STRING, feature STRING, center ARRAY<DOUBLE>"),
+    "erasure_tickets": ("site_records", "ticket_no STRING, user_id BIGINT, requested_at TIMESTAMP_NTZ, status STRING, events_stage STRING, derived_stage STRING, "
+                                        "site_stage STRING, app_stage STRING, device_map_stage STRING, date_of_completion TIMESTAMP_NTZ"),
+    "ad_ltv_scores": ("site_records", "uuid STRING, subject_id STRING, predict_date DATE, install_date DATE, days_observation INT, days_horizon INT, "
+                                      "predicted_ad_revenue DOUBLE, updated_at TIMESTAMP_NTZ, model_version INT"),
 }
 
 

@@ -59,6 +59,10 @@ SCHEMAS: dict[str, str] = {
         "file_path STRING, file_size BIGINT, modified_at TIMESTAMP_NTZ, line_no BIGINT, "
         "line STRING"
     ),
+    "title_events": (
+        "event_id STRING, event_time TIMESTAMP_NTZ, app_name STRING, player_id BIGINT, event_name STRING, "
+        "amount DECIMAL(18,2), ad_unit STRING, ad_price STRING"
+    ),
     "ltv_scores": (
         "subject_id STRING, subject_id_type STRING, predict_date DATE, install_date DATE, "
         "days_observation INT, days_horizon INT, predicted_iap_revenue DOUBLE, "

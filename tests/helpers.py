@@ -7,7 +7,7 @@ import os
 import duckdb
 
 TABLES = ["players", "client_apps", "tournaments", "client_events", "ledger", "game_plays", "logins",
-          "install_feed", "touch_feed", "spend_report", "import_lines", "ltv_scores"]
+          "install_feed", "touch_feed", "spend_report", "import_lines", "ltv_scores", "title_events", "site_records", "lookup_records"]
 
 
 def duck(data_dir):

@@ -26,20 +26,6 @@ def test_acquisition_marts_reconcile_with_the_install_base(spark, sf001):
     assert ltv.filter(F.col("scored_installs") > F.col("installs")).count() == 0
 
 
-def test_app_kpis_cover_every_day_and_bound_actives(spark, sf001):
-    k = mart_jobs.app_daily_kpis(spark, sf001)
-    assert k.count() == 181
-    assert k.filter(F.col("daily_active_users") > F.col("monthly_active_users")).count() == 0
-    assert k.filter(F.col("day7_retained") > F.col("day7_installs")).count() == 0
-
-
-def test_hierarchy_groups_sum_their_members(spark, sf001):
-    h = mart_jobs.hierarchy_rollup(spark, sf001)
-    apps = h.filter(F.col("level") == "app").groupBy("event_day").agg(F.sum("fees").alias("a"))
-    alls = h.filter((F.col("level") == "group") & (F.col("grp") == "all")).select("event_day", F.col("fees").alias("b"))
-    assert apps.join(alls, "event_day").filter(F.col("a") != F.col("b")).count() == 0
-
-
 def test_scorecard_keeps_every_day_of_the_window(spark, sf001):
     s = revenue_jobs.daily_scorecard(spark, sf001)
     assert s.count() == 35 and s.select("event_day").distinct().count() == 35
