@@ -66,6 +66,21 @@ def churn_labels(cohort: DataFrame, games: DataFrame, start: str, end: str) -> D
         "user_id", F.when(F.col("_p") == 1, 0).otherwise(1).cast("int").alias("churned"))
 
 
+def deposit_labels(players: DataFrame, ledger: DataFrame, start: str, end: str, observed: Sequence[int] = (1, 7), horizon: int = 30) -> DataFrame:
+    """Per player whose first deposit lies in [start, end): whether they entered a tournament after ``observed`` days and before
+    ``horizon``, and their entry fees in the days before ``horizon``. The day of the deposit is day 0; free entries count as entries."""
+    first, last = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    cohort = players.filter((F.col("real_money_date") >= first) & (F.col("real_money_date") < last)).select("user_id", F.to_date("real_money_date").alias("ftd_date"))
+    entries = ledger.filter((F.col("trans_type") == "SIGNUP") & (F.col("trans_date") >= first)
+                            & (F.col("trans_date") < F.date_add(last.cast("date"), horizon).cast("timestamp_ntz")))
+    days = entries.groupBy("user_id", F.to_date("trans_date").alias("day")).agg(F.sum(-F.col("amount")).alias("fees"))
+    age = F.datediff("day", "ftd_date")
+    rows = cohort.join(days, "user_id", "left")
+    return rows.groupBy("user_id", "ftd_date").agg(
+        *[F.max(F.when(age.between(n, horizon - 1), 1).otherwise(0)).alias(f"retained_{n}_{horizon}") for n in observed],
+        money(F.coalesce(F.sum(F.when(age.between(0, horizon - 1), F.col("fees"))), F.lit(0))).alias(f"revenue_{horizon}"))
+
+
 def window_revenue(cohort: DataFrame, ledger_platform: DataFrame, windows: Sequence[int] = (1, 3, 7),
                    platforms: Sequence[str] = ("desktop", "moweb", "app")) -> DataFrame:
     """Entry fees in elapsed windows [a, a + n days] after the anchor, per

@@ -149,31 +149,34 @@ def ranked_within(df: DataFrame, partition: Sequence[str], order: Sequence,
         "_rn_in", "_off", *bnames)
 
 
-def normalise_model(c) -> "F.Column":
-    """Model names compared without case, spaces or punctuation."""
-    return F.regexp_replace(F.lower(F.trim(c)), r"[^a-z0-9]", "")
+#: What the catalog knows of a device.
+HARDWARE = ("release_date", "brand", "category", "cpu_speed", "display_resolution", "display_diagonal_mm")
 
 
-def enrich_hardware(models: DataFrame, catalog: DataFrame, attributes: Sequence[str],
-                    max_trim: int = 2) -> DataFrame:
-    """Hardware attributes per device model from a catalog.
+def model_keys(name: str) -> Column:
+    """The spellings to compare of a model name or code: without case, spaces and signs, whole and without its first word (often the brand)."""
+    plain = lambda c: F.regexp_replace(F.lower(c), "[^a-z0-9,]", "")
+    words = F.regexp_replace(F.trim(name), r"^\S+\s+", "")
+    return F.array_distinct(F.filter(F.array(plain(F.col(name)), plain(words)), lambda k: k != ""))
 
-    Both sides are normalised; the catalog keeps its earliest release per
-    normalised key. A model matches exactly, else with one and then two
-    trailing characters dropped from the app's model name; each attribute is
-    taken from the first step that matched. The catalog is reduced to one row
-    per key before each join.
+
+def enrich_hardware(models: DataFrame, catalog: DataFrame, max_trim: int = 2, min_length: int = 4) -> DataFrame:
+    """Hardware attributes per distinct ``device_model``.
+
+    Catalog entries are found by any of their codes; of entries that share a code the earliest release counts. A model matches as
+    it is, else with one and then two characters fewer at its end (regional variants), but never on fewer than ``min_length``
+    characters then. Each attribute comes from the closest match that knows it; models without a match keep nulls.
     """
-    cat = catalog.withColumn("_k", normalise_model(F.col("model"))).groupBy("_k").agg(
-        F.min(F.struct("release_date", *attributes)).alias("_c"))
-    m = models.select("device_model").distinct().withColumn("_n", normalise_model(F.col("device_model")))
-    out = m
-    for step in range(max_trim + 1):
-        key = F.expr(f"substring(_n, 1, length(_n) - {step})") if step else F.col("_n")
-        c = cat.select(F.col("_k").alias(f"_k{step}"), F.col("_c").alias(f"_c{step}"))
-        out = out.join(c, key == F.col(f"_k{step}"), "left").drop(f"_k{step}")
-    pick = lambda a: F.coalesce(*[F.col(f"_c{s}.{a}") for s in range(max_trim + 1)])
-    return out.select("device_model", pick("release_date").alias("release_date"), *[pick(a).alias(a) for a in attributes])
+    entries = catalog.withColumn("release_date", F.try_to_timestamp(F.concat(F.lit("01 "), "released"), F.lit("dd yyyy MMM")).cast("date"))
+    codes = [entries.select(F.explode(model_keys(c)).alias("key"), "catalog_id", *HARDWARE) for c in ("model_code", "code_name", "oem_id")]
+    known = codes[0].unionByName(codes[1]).unionByName(codes[2]).groupBy("key").agg(
+        F.min_by(F.struct(*HARDWARE), F.struct(F.col("release_date").isNull(), "release_date", "catalog_id")).alias("found"))
+    seen = models.select("device_model").filter("device_model is not null").distinct()
+    tries = F.explode_outer(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_trim)), lambda cut: F.transform(
+        model_keys("device_model"), lambda k, i: F.struct((cut * 2 + i).alias("step"), F.when(
+            (cut == 0) | (F.length(k) - cut >= min_length), F.substring(k, F.lit(1), F.length(k) - cut)).alias("key"))))))
+    matched = seen.select("device_model", tries.alias("t")).select("device_model", "t.*").join(known, "key", "left")
+    return matched.groupBy("device_model").agg(*[F.min_by(f"found.{a}", F.when(F.col(f"found.{a}").isNotNull(), F.col("step"))).alias(a) for a in HARDWARE])
 
 
 def first_resolvable(touches: DataFrame, id_map: DataFrame, retry_days: int = 15) -> DataFrame:

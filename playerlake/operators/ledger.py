@@ -277,3 +277,18 @@ def attribute_entries(ledger: DataFrame, events: DataFrame,
         F.coalesce("_asof", "_fallback").alias("idfv"),
         F.when(F.col("_asof").isNotNull(), "asof").when(F.col("_fallback").isNotNull(), "fallback").alias("attributed_by"))
     return out.filter(F.col("idfv").isNotNull())
+
+
+def partner_payouts(ledger: DataFrame, referrals: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per day and referral partner: paying players, their cash entry fees, the partner's share and the reward points it owes.
+
+    ``terms`` has one row per advertiser code; accounts under a code without a contract earn nothing. A partner's codes are
+    added up. Contracts with ``positive_only`` leave out players whose fees of the day aren't positive.
+    """
+    sent = referrals.select("user_id", "advertiser_code").join(terms, "advertiser_code")
+    days = ledger.filter(is_cash_entry()).groupBy("user_id", F.to_date("trans_date").alias("event_day")).agg(F.sum(-F.col("amount")).alias("fees"))
+    owed = days.join(sent, "user_id").filter((F.col("fees") > 0) | ~F.coalesce("positive_only", F.lit(False)))
+    fees = F.col("fees").cast("double")
+    return owed.groupBy("event_day", "partner").agg(
+        F.count("*").alias("players"), money(F.sum("fees")).alias("fees"), F.round(F.sum(fees * F.col("revenue_share")), 2).alias("payout"),
+        F.coalesce(F.sum(fees * F.col("points_per_unit")), F.lit(0.0)).alias("points"))

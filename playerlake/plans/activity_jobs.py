@@ -10,6 +10,7 @@ from playerlake.operators import identity as ident
 from playerlake.operators import kpis
 from playerlake.operators import sessions as ses
 from playerlake.plans import base
+from playerlake.sources.records import read_records
 from playerlake.sources.tables import Tables
 
 FIRST_DAY = "2026-01-01"
@@ -71,6 +72,11 @@ def first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ident.first_links(Tables(spark, data_dir).client_events)
 
 
+def enrich_hardware(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release date and hardware of every device model seen in the app, from the catalog."""
+    return ident.enrich_hardware(Tables(spark, data_dir).client_events, read_records(spark, data_dir, "device_catalog"))
+
+
 def linked_accounts(spark: SparkSession, data_dir: str, max_accounts: int = 20) -> DataFrame:
     """Groups of accounts connected through shared devices, with banned members and deposits."""
     t = Tables(spark, data_dir)

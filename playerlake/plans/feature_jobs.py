@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerlake.functions.columns import canonical_name
 from playerlake.operators import features as fe
 from playerlake.operators import sessions as ses
+from playerlake.operators.identity import enrich_hardware
 from playerlake.plans import base
+from playerlake.sources.records import read_records
 from playerlake.sources.tables import Tables
 
 WINDOW_START = "2026-05-01"
@@ -45,6 +48,12 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.churn_labels(_veterans(t), t.game_plays, WINDOW_END, LABEL_END)
 
 
+def retention_revenue_labels(spark: SparkSession, data_dir: str, start: str = "2026-01-01", end: str = "2026-06-01") -> DataFrame:
+    """Training labels of new depositors: whether they still entered tournaments within 30 days, and their fees in them."""
+    t = Tables(spark, data_dir)
+    return fe.deposit_labels(t.players, t.ledger, start, end)
+
+
 def window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry fees in the first 1, 3 and 7 days after first deposit."""
     t = Tables(spark, data_dir)
@@ -165,16 +174,18 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per March-install device: model family, device type, organic flag and
-    first-week activity, as model features."""
+    """Per March-install device: platform, model, hardware and its age at install, tracker network and first-week activity."""
     t = Tables(spark, data_dir)
     cohort = _device_cohort(t)
     dims = base.app_devices(t).select("idfv", "platform", "device_type", "device_model")
+    hardware = enrich_hardware(dims, read_records(spark, data_dir, "device_catalog"))
     first = base.first_installs(t).select(F.col("synthetic_id").alias("idfv"), "network_name")
     act = fe.event_activity(cohort, t.client_events)
-    j = cohort.join(dims, "idfv", "left").join(first, "idfv", "left").join(act, "idfv", "left")
+    j = cohort.join(dims, "idfv", "left").join(hardware, "device_model", "left").join(first, "idfv", "left").join(act, "idfv", "left")
+    side = lambda n: F.split_part("display_resolution", F.lit("x"), F.lit(n)).try_cast("int")
+    organic = F.col("network_name").isNull() | (F.lower("network_name") == "unattributed")
     return j.select("idfv", "platform", "device_type", "device_model",
                     F.regexp_extract("device_model", r"([0-9]+)", 1).try_cast("int").alias("model_generation"),
-                    F.when(F.col("network_name").isNull() | (F.lower("network_name") == "unattributed"), 1)
-                    .otherwise(0).alias("organic"),
+                    F.datediff("install_day", "release_date").alias("model_age_days"), "cpu_speed", "display_diagonal_mm", (side(1) * side(2)).alias("pixels"),
+                    F.when(~organic, canonical_name("network_name", network=True)).alias("network"), F.when(organic, 1).otherwise(0).alias("organic"),
                     "events", "span_s", "days_played")

@@ -1,25 +1,27 @@
 """Reporting marts and composite runs built from the shared derived inputs:
-install base, acquisition summaries and marts, the funnel, app KPIs,
-hierarchy and month-to-date reports, annotations, partner payouts,
-realised value and the scoring runs."""
+install base, acquisition summaries and marts, the funnel, partner payouts,
+realised value and player segments."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playerlake.functions.columns import canonical_name, entry_fee, is_cash_entry, money
+from playerlake.functions.columns import canonical_name, entry_fee, is_cash_entry, money, on_days
 from playerlake.operators import acquisition as acq
 from playerlake.operators import identity as ident
 from playerlake.operators import kpis
 from playerlake.operators import ledger as led
 from playerlake.operators import scoring as sc
-from playerlake.operators.features import scale_features, preference_vectors
+from playerlake.operators import sessions as ses
+from playerlake.operators.features import platform_shares, preference_vectors, scale_features
 from playerlake.plans import base
+from playerlake.sources.records import read_records
 from playerlake.sources.tables import Tables
 
 REPORT_DAY = "2026-06-30"
-FIRST_DAY = "2026-01-01"
 
 
 # --- acquisition marts -------------------------------------------------------
@@ -93,23 +95,19 @@ def payer_retention_mart(spark: SparkSession, data_dir: str) -> DataFrame:
                                *[F.sum(f"retained_d{n}").alias(f"retained_payers_d{n}") for n in (1, 7, 30)])
 
 
-def predicted_ltv_mart(spark: SparkSession, data_dir: str, horizon: int = 180,
-                       ad_scores: DataFrame | None = None) -> DataFrame:
-    """Per canonical key: installs, scored installs and predicted revenue.
+def predicted_ltv_mart(spark: SparkSession, data_dir: str, horizon: int = 180) -> DataFrame:
+    """Per canonical key: installs, scored installs and predicted purchase and ad revenue.
 
-    Purchase predictions are the current device scores at the horizon; ad
-    predictions, when given as (idfv, predicted_ad_revenue), are combined with
-    a full outer join so a device scored by either counts once.
+    Of each device the newest prediction of either kind counts; a device scored by either counts once.
     """
     t = Tables(spark, data_dir)
-    s = sc.latest_scores(t.ltv_scores).filter((F.col("subject_id_type") == "idfv") & (F.col("days_horizon") == horizon)
-                                              & F.col("predicted_iap_revenue").isNotNull())
-    iap = s.groupBy(F.col("subject_id").alias("idfv")).agg(F.max(F.struct("predict_date", "predicted_iap_revenue")).alias("_s")) \
-        .select("idfv", F.col("_s.predicted_iap_revenue").alias("predicted_iap"))
-    if ad_scores is not None:
-        iap = iap.join(ad_scores.select("idfv", "predicted_ad_revenue"), "idfv", "full_outer")
-    else:
-        iap = iap.withColumn("predicted_ad_revenue", F.lit(None).cast("double"))
+
+    def newest(scores: DataFrame, value: str, name: str) -> DataFrame:
+        known = scores.filter((F.col("days_horizon") == horizon) & F.col(value).isNotNull())
+        return known.groupBy(F.upper("subject_id").alias("idfv")).agg(F.max_by(value, F.struct("predict_date", "updated_at", "uuid")).alias(name))
+
+    purchases = newest(sc.latest_scores(t.ltv_scores).filter(F.col("subject_id_type") == "idfv"), "predicted_iap_revenue", "predicted_iap")
+    iap = purchases.join(newest(read_records(spark, data_dir, "ad_ltv_scores"), "predicted_ad_revenue", "predicted_ad_revenue"), "idfv", "full_outer")
     b = _canonical(_install_base(t)).join(iap, "idfv", "left")
     scored = F.col("predicted_iap").isNotNull() | F.col("predicted_ad_revenue").isNotNull()
     return b.groupBy(*KEY).agg(
@@ -168,36 +166,24 @@ def install_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- revenue products ---------------------------------------------------------
 
-# Contract terms per referral partner: fee share and, for the bonus contract,
-# points per unit of fees.
-PARTNER_TERMS = (("inbox.example", 0.0542, 0.0), ("webmail.test", 0.35, 0.04), ("mailbox.test", 0.0542, 0.0))
-
-
-def partner_payouts(spark: SparkSession, data_dir: str, terms=PARTNER_TERMS) -> DataFrame:
-    """Daily payout per referral partner: referred users' cash fees times the
-    contract rate (plus points per unit for bonus contracts), positive days only.
-    The referral partner is the domain the account signed up with."""
-    t = Tables(spark, data_dir)
-    ref = t.players.select("user_id", F.lower(F.substring_index(F.trim("email"), "@", -1)).alias("partner"))
-    tt = F.broadcast(spark.createDataFrame(list(terms), "partner string, rate double, points double"))
-    fees = kpis.daily_fees(t.ledger.join(ref, "user_id"), by=["partner"])
-    j = fees.join(tt, "partner")
-    pay = F.col("value").cast("double") * F.col("rate") + F.col("value").cast("double") * F.col("points")
-    return j.filter(F.col("value") > 0).select("event_day", "partner", money(F.col("value")).alias("fees"),
-                                               F.round(pay, 2).alias("payout"))
+def partner_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily payout per referral partner: cash entry fees of the players it sent, times the revenue share of its contract, and reward points where the contract grants them."""
+    return led.partner_payouts(Tables(spark, data_dir).ledger, read_records(spark, data_dir, "referrals"), read_records(spark, data_dir, "partner_terms"))
 
 
 def realised_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per account and day since registration: cash fees and fees times that
-    day's site margin, with cohort month, signup origin and days since first deposit."""
+    """Per account and day with fees: cash fees and fees times that day's site margin, with days since registration and
+    first deposit, cohort month, signup origin and the class of the partner that sent the account (null without a contract)."""
     t = Tables(spark, data_dir)
     margin = led.game_margin(t.ledger, t.tournaments).groupBy("event_day").agg(
         F.try_divide(F.sum("fees") - F.sum("winnings"), F.sum("fees")).cast("double").alias("_site_margin"))
     fees = kpis.daily_fees(t.ledger, by=["user_id"])
     origin = ident.registration_origin(t.players, t.logins).select("user_id", "origin")
-    p = t.players.select("user_id", F.to_date("createdate").alias("_reg"), F.to_date("real_money_date").alias("_ftd"))
-    j = fees.join(p, "user_id").join(origin, "user_id", "left").join(margin, "event_day", "left")
-    return j.select("user_id", "event_day", F.trunc("_reg", "month").alias("cohort_month"), "origin",
+    partner = read_records(spark, data_dir, "referrals").join(read_records(spark, data_dir, "partner_terms"), "advertiser_code").select("user_id", "partner_class")
+    p = t.players.select("user_id", F.to_date("createdate").alias("_reg"), F.to_date("real_money_date").alias("_ftd")) \
+        .join(origin, "user_id", "left").join(partner, "user_id", "left")
+    j = fees.join(p, "user_id").join(margin, "event_day", "left")
+    return j.select("user_id", "event_day", F.trunc("_reg", "month").alias("cohort_month"), "partner_class", "origin",
                     F.datediff("event_day", "_reg").alias("days_since_registration"),
                     F.datediff("event_day", "_ftd").alias("days_since_ftd"),
                     money(F.col("value")).alias("cef"),
@@ -206,33 +192,20 @@ def realised_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- scoring runs ------------------------------------------------------------------
 
-# Stored cluster centroids over scaled hour-of-day preferences, one per named
-# segment: day players, evening players, night owls.
-def _centroids() -> list[tuple[str, list[float]]]:
-    def bump(lo, hi):
-        return [1.0 if lo <= h < hi else 0.0 for h in range(24)]
-    return [("day", bump(8, 17)), ("evening", bump(17, 23)), ("night", bump(0, 7))]
-
-
-def assign_segments(spark: SparkSession, data_dir: str, min_games: int = 50) -> DataFrame:
-    """Per heavy player: nearest stored centroid of the scaled hour
-    preferences; all-zero vectors are skipped. A player whose top hour share
-    is under 0.01 or from 0.99 gets a fixed tier instead of a cluster."""
+def assign_segments(spark: SparkSession, data_dir: str, run_date: str = REPORT_DAY, min_games: int = 50) -> DataFrame:
+    """Per player and segment type the nearest stored cluster: platform preferences of the players of the last 30 days, and the
+    lifetime hour preference of players with at least ``min_games`` games. Nearly all or nearly nothing on one platform has fixed tiers."""
     t = Tables(spark, data_dir)
-    v = preference_vectors(t.game_plays, min_games)
-    s = scale_features(v).join(v, "user_id")
-    s = s.filter(F.array_max("hour_shares") > 0)
-    cents = _centroids()
-    dist = [F.aggregate(F.zip_with(F.col("scaled"), F.array(*[F.lit(x) for x in c]), lambda a, b: (a - b) * (a - b)),
-                        F.lit(0.0), lambda acc, x: acc + x).alias(name) for name, c in cents]
-    d = s.select("user_id", F.array_max("hour_shares").alias("_top"), *dist)
-    nearest = F.least(*[F.col(n) for n, _ in cents])
-    seg = None
-    for n, _ in cents:
-        seg = F.when(F.col(n) == nearest, n) if seg is None else seg.when(F.col(n) == nearest, n)
-    seg = F.when(F.col("_top") >= 0.99, "single_hour").when(F.col("_top") < 0.01, "spread").otherwise(seg)
-    return d.select("user_id", F.lit("hour_preference").alias("segment_type"), seg.alias("segment"),
-                    F.date_add(F.lit(REPORT_DAY).cast("date"), 7).alias("predict_date"))
+    end = dt.date.fromisoformat(run_date) + dt.timedelta(days=1)
+    start = end - dt.timedelta(days=30)
+    recent = lambda df, time: df.filter(on_days(time, (start - dt.timedelta(days=1)).isoformat(), run_date))
+    players = t.game_plays.filter(on_days("start_time", start.isoformat(), run_date)).select("user_id").distinct()
+    pairs = ses.account_sessions(*ses.device_sessions(recent(t.client_events, "event_time")))
+    shares = platform_shares(players, ses.web_sessions(recent(t.game_plays, "start_time")), pairs, base.ledger_platform(t), start.isoformat(), end.isoformat())
+    hours = preference_vectors(t.game_plays.filter(F.col("start_time") < F.lit(end).cast("timestamp_ntz")), min_games)
+    centers = read_records(spark, data_dir, "segment_centers")
+    return sc.nearest_segments(sc.share_values(shares).unionByName(sc.vector_values(scale_features(hours), "scaled", "hour_shares")), centers) \
+        .withColumn("predict_date", F.date_add(F.lit(run_date).cast("date"), 7))
 
 
 def segment_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
