@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlake.functions.columns import on_days
+from playerlake.operators import crm
 from playerlake.operators import ledger as led
 from playerlake.operators import sessions as ses
 from playerlake.session import scratch_dir
@@ -123,3 +124,21 @@ def user_day_ledger(spark: SparkSession, data_dir: str, root: str | None = None,
     table = user_day_table(spark, root or scratch_dir(spark, "user-days"))
     refresh_user_days(table, Tables(spark, data_dir), first_day, last_day)
     return table.read().select(*table.schema.names[:-5])
+
+
+def erase_stored(table: SnapshotTable, subjects: DataFrame, devices: DataFrame, rule: dict) -> set[dt.date]:
+    """Erase subjects from a stored table by its ``rule`` (see :func:`playerlake.operators.crm.erase_subjects`); returns the days it rewrote.
+
+    Only days that hold a subject are rewritten, all in one switch, so a repeated run changes nothing. The old versions
+    of those days still hold the subjects until the storage owner removes what ``table.superseded()`` lists.
+    """
+    stored = table.read()
+    if stored is None:
+        return set()
+    erased = lambda rows: crm.erase_subjects({"stored": rows}, subjects, devices, {"stored": rule})["stored"][0]
+    filled = [F.count(c).alias(c) for c in rule.get("mask", {}).get("columns", ())]
+    counts = lambda rows: rows.groupBy(F.col(table.day).alias("_day")).agg(F.count("*").alias("_rows"), *filled)
+    days = {r["_day"] for r in counts(stored).subtract(counts(erased(stored))).collect()}  # one row per day
+    if days:
+        table.replace(erased(table.read(days)), days)
+    return days

@@ -117,6 +117,11 @@ class SnapshotTable:
             return found.select(*self.schema.names) if self.schema else found
         return None if self.schema is None else self.spark.createDataFrame([], self.schema)
 
+    def superseded(self) -> DataFrame:
+        """(ds, path) of stored versions that no reader uses any more, for the storage owner to remove, at once after an erasure."""
+        written = self.manifest().filter(F.col("action") == "publish").select("ds", "path").distinct()
+        return written.join(self.live(), ["ds", "path"], "left_anti")
+
     def row_counts(self) -> DataFrame:
         data = self.read()
         if data is None:
