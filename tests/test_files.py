@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from playerlake.operators import crm
 from playerlake.sources import landed
@@ -54,3 +55,11 @@ def test_partner_export_round_trip_and_pseudonyms(spark):
         text = f.read().splitlines()
     assert text[0] == "obfuscated_user_id,obfuscated_email"
     assert sorted(text[1:]) == sorted(f"{r.obfuscated_user_id},{r.obfuscated_email}" for r in p)
+
+
+def test_single_file_export_leaves_the_rows_to_parallel_tasks(spark):
+    out = tempfile.mkdtemp(prefix="export-") + "/parts"
+    crm.export_csv(spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("made_by")), out)
+    assert len([f for f in os.listdir(out) if f.endswith(".csv.gz")]) == 1
+    got = spark.read.option("header", True).schema("id long, made_by int").csv(out).collect()
+    assert sorted(r.id for r in got) == list(range(40)) and {r.made_by for r in got} == {0, 1, 2, 3}
