@@ -220,6 +220,14 @@ def test_repeated_passages(docs, rows, empty, monkeypatch):
         substrings.remove_repeats(docs, length=5)
 
 
+def test_repeated_passages_shuffle_the_texts_once(spark, tmp_path):
+    spark.range(200).selectExpr("id AS doc_id", "repeat(concat('word', id % 7, ' '), 30) AS text").write.parquet(str(tmp_path / "docs"))
+    cut = substrings.remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
+    assert sum(r.n_removed == 30 for r in cut.collect()) == 193
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") >= 2
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 3000])
 def test_near_copies(docs, rows, empty, monkeypatch, block_bytes):
     """Small blocks split the clusters, which must not change the result."""
