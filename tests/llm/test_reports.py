@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +125,15 @@ def test_divergence_report(spark, monkeypatch, held, bits):
     found = source_divergence.divergence_report(df, top_terms=9)
     assert Counter(map(tuple, found.collect())) == Counter(brute_divergence(rows, 3, 9))
     assert source_divergence.divergence_report(df.limit(0)).count() == 0
+
+
+def test_terms_are_counted_once_per_text_and_group():
+    """Equal terms of many texts leave one row per group, however the texts are spread over batches."""
+    texts = ["Tee tee  Kaffee ", None, "kaffee", " Tee-Kaffeetasse", ""]
+    batch = pa.record_batch({"lang": pa.array(["de"] * 5), "source": pa.array(["web"] * 5), "text": pa.array(texts)})
+    [(rows, terms, text)] = source_divergence.gathered([batch, batch], 1000)
+    assert rows.num_rows == 10
+    for length, expected in [(None, {(0, b"tee"): (2, 4), (0, b"kaffee"): (2, 2), (1, b"kaffee"): (2, 2), (1, b"tee"): (2, 2), (1, b"kaffeetasse"): (2, 2)}),
+                             (6, {(0, b"tee"): (2, 4), (0, b"kaffee"): (2, 2), (1, b"kaffee"): (4, 4), (1, b"tee"): (2, 2)})]:
+        names, *counts = source_divergence.uses_by_group(terms, text, np.array([0, 0, 1, 1, 1] * 2), length)
+        assert {(g, names[int(t)].as_py()): (docs, n) for g, t, docs, n in np.stack(counts, axis=1).tolist()} == expected
