@@ -2,6 +2,7 @@
 
 import re
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -251,6 +252,15 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 1 for i in range(1, 61)}, 90: 90, 100: 90}
 
 
+def test_a_long_text_leaves_no_memory_in_the_worker():
+    tracemalloc.start()
+    try:
+        substrings.Words([b"word " * 200_000]).windows(20)
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_preference_examples(spark, word_file, library):
     """Invented chat turns."""
     ask, good, bad = ("user", "How are you?"), ("assistant", "Fine."), ("assistant", "No idea.")
